@@ -13,6 +13,7 @@ higher-order functions, not Python.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,25 +27,47 @@ EXTRACTION_THRESHOLD = 0.01
 NUMERIC_AGGREGATES = ("min", "max", "mean", "count")
 
 
-def block_rows(t: Tables, feature_type: str, start: int, end: int, min_coverage: float,
-               numeric_aggregates=NUMERIC_AGGREGATES, bin_aggregates=("mean",), bin_size: int = 30) -> DataFrame:
-    """Long rows ``KEY, feature, value`` of one block type and window, clipped by identity coverage."""
+def _extract_block(t: Tables, feature_type: str, start: int, end: int, min_coverage: float,
+                   numeric_aggregates, bin_aggregates, bin_size) -> DataFrame:
     occ, ev, n = t.occurrences, t.events, t.n_cohort
+    kw = dict(min_coverage=min_coverage, n_cohort=n, with_identity=True)
     if feature_type == "numeric":
-        rows = feat.numeric_features(occ, ev, [(start, end)], feat.builtin_aggregates(numeric_aggregates),
-                                     min_coverage, n)
+        rows = feat.numeric_features(occ, ev, [(start, end)], feat.builtin_aggregates(numeric_aggregates), **kw)
     elif feature_type == "occurring":
-        rows = feat.occurring_features(occ, ev, [(start, end)], min_coverage, n)
+        rows = feat.occurring_features(occ, ev, [(start, end)], **kw)
     elif feature_type == "numeric_binned":
-        rows = feat.numeric_binned_features(occ, ev, start, end, bin_size, feat.builtin_aggregates(bin_aggregates),
-                                            min_coverage, n)
-        rows = rows.withColumn("feature", interval_name("feature", "window_start", "window_end"))
+        rows = feat.numeric_binned_features(occ, ev, start, end, bin_size, feat.builtin_aggregates(bin_aggregates), **kw)
     elif feature_type == "occurring_binned":
-        rows = feat.occurring_binned_features(occ, ev, start, end, bin_size, min_coverage, n)
-        rows = rows.withColumn("feature", interval_name("feature", "window_start", "window_end"))
+        rows = feat.occurring_binned_features(occ, ev, start, end, bin_size, **kw)
     else:
         raise ValueError(f"unknown feature type {feature_type!r}")
-    return rows.select(*KEY, "feature", "value")
+    if feature_type.endswith("_binned"):
+        rows = rows.withColumn("feature", interval_name("feature", "window_start", "window_end"))
+    return rows
+
+
+def block_rows(t: Tables, feature_type: str, start: int, end: int, min_coverage: float,
+               numeric_aggregates=NUMERIC_AGGREGATES, bin_aggregates=("mean",), bin_size: int = 30) -> DataFrame:
+    """Long rows ``KEY, feature, value`` of one block type and window, clipped by identity coverage.
+
+    Blocks are extracted once per session at the extraction threshold and persisted; a
+    stricter threshold re-clips the stored rows instead of extracting again, which is what
+    lets a sweep over thresholds share one extraction per window.
+    """
+    cache = t.__dict__.setdefault("_blocks", {})
+    key = (feature_type, start, end, tuple(numeric_aggregates), tuple(bin_aggregates), bin_size)
+    if key not in cache:
+        base_thr = min(EXTRACTION_THRESHOLD, min_coverage)
+        cache[key] = (base_thr, _extract_block(t, feature_type, start, end, base_thr, numeric_aggregates,
+                                               bin_aggregates, bin_size).persist(StorageLevel.MEMORY_AND_DISK))
+    base_thr, rows = cache[key]
+    if min_coverage > base_thr:
+        cov = rows.select(*KEY, "window_start", "window_end", "identity").distinct() \
+            .groupBy("window_start", "window_end", "identity").agg(F.count(F.lit(1)).alias("_n"))
+        kept = cov.where(F.col("_n") / F.lit(float(t.n_cohort)) >= F.lit(float(min_coverage)))
+        rows = rows.join(kept.select("window_start", "window_end", "identity"),
+                         ["window_start", "window_end", "identity"], "left_semi")
+    return rows.select(*KEY, "window_start", "window_end", "feature", "value")
 
 
 def is_dense(feature_type: str) -> bool:
@@ -94,7 +117,7 @@ def config_row(t: Tables, config_id: int) -> dict:
 def matrix_for_config(t: Tables, cfg: dict, labelled_only: bool = True) -> DataFrame:
     """The training matrix of one configuration (unlabelled occurrences left out by default)."""
     blocks = [(ft, block_rows(t, ft, s, e, thr)) for ft, s, e, thr in config_blocks(cfg)]
-    rows = blocks[0][1].unionByName(blocks[1][1])
+    rows = blocks[0][1].unionByName(blocks[1][1]).select(*KEY, "feature", "value")
     dense = [n for ft, r in blocks if is_dense(ft) for n in dense_catalog(r)]
     base = assemble_features(t.occurrences, rows, dense)
     from ..sources.cohort import target_labels

@@ -175,9 +175,8 @@ def input_names(fitted: FittedModel) -> list[str]:
     enc = next((s for s in fitted.model.stages if s.__class__.__name__ == "StringIndexerModel"), None)
     if enc is not None:
         for c, labels in zip(CATEGORIES, enc.labelsArray):
-            # One-hot with the extra "unseen or null" slot and the last slot dropped.
-            slots = list(labels) + ["__other__"]
-            names += [f"{c}={v}" for v in slots[:-1]]
+            # One slot per seen category plus one for unseen or null values.
+            names += [f"{c}={v}" for v in list(labels) + ["__other__"]]
     names.append("age_years")
     return names
 

@@ -286,3 +286,42 @@ def nested_grid_search(spark: SparkSession, base_dir: str, reg_params=(0.001, 0.
                          outer_auc if i == best else None))
     return spark.createDataFrame(rows, "outer_fold int, reg_param double, inner_mean_auc_roc double, "
                                        "inner_std_auc_roc double, chosen boolean, outer_auc_roc double")
+
+
+def _explained_predictor(spark: SparkSession, base_dir: str):
+    t = Tables(spark, base_dir)
+    _, fitted, train, test = refit(t)
+    return fitted, train.persist(StorageLevel.MEMORY_AND_DISK), test.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kernel SHAP (logit link, 100 coalitions) of the refitted predictor's held-out rows."""
+    from ..operators import explain as E
+    fitted, train, test = _explained_predictor(spark, base_dir)
+    return E.kernel_shap(fitted, test, train, n_coalitions=100)
+
+
+def lime_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """LIME weights of the held-out rows, rolled up to mean absolute weight per feature."""
+    from ..operators import explain as E
+    fitted, train, test = _explained_predictor(spark, base_dir)
+    return E.global_weights(E.lime(fitted, test, train), "lime")
+
+
+def _global_explanation(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ..operators import explain as E
+    fitted, train, test = _explained_predictor(spark, base_dir)
+    own = spark.createDataFrame(E.model_weights(fitted), "feature string, weight double") \
+        .select(F.lit("model").alias("explainer"), "feature", "weight")
+    return E.global_weights(E.kernel_shap(fitted, test, train), "shap") \
+        .unionByName(E.global_weights(E.lime(fitted, test, train), "lime")).unionByName(own)
+
+
+def global_explanation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SHAP, LIME and the model's own weights of the refitted predictor, in one table."""
+    return _global_explanation(spark, base_dir)
+
+
+def top_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ..operators import explain as E
+    return E.top_features(_global_explanation(spark, base_dir), 20)

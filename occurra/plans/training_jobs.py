@@ -271,12 +271,13 @@ def nested_grid_search(spark: SparkSession, base_dir: str, reg_params=(0.001, 0.
         train = outer.where(F.col("fold") != k).drop("fold")
         test = outer.where(F.col("fold") == k)
         inner = splits.stratified_folds(train, 5, SPLIT_SEED + 1).withColumnRenamed("fold", "inner_fold")
+        n_inner = inner.select(F.max("inner_fold")).first()[0] + 1
         space = mdl.fit_feature_space(train)
         lr = LogisticRegression(featuresCol="model_input", labelCol="label", maxIter=100)
         pipe = Pipeline(stages=mdl.input_pipeline() + [lr])
         grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
         cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
-                            foldCol="inner_fold", parallelism=4, seed=SPLIT_SEED)
+                            foldCol="inner_fold", numFolds=int(n_inner), parallelism=4, seed=SPLIT_SEED)
         model = cv.fit(mdl.vectorize(inner, space))
         best = int(max(range(len(grid)), key=lambda i: (model.avgMetrics[i], -i)))
         scored = mdl.FittedModel(space, model.bestModel).score(test)

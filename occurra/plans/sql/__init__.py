@@ -1,32 +1,15 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
 
 Each ``<name>.sql`` file is one self-contained query over views named after the input
-tables. ``{clean_events}`` and similar markers are replaced by the shared definitions in
-``_common.sql`` so the event-cleaning rule is written once.
+tables; ``<name>`` is the job it describes.
 """
 
 from __future__ import annotations
 
-import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
-def _fragments() -> dict[str, str]:
-    text = (_HERE / "_common.sql").read_text()
-    parts = re.split(r"^-- fragment: (\w+)\s*$", text, flags=re.M)
-    return {parts[i]: parts[i + 1].strip() for i in range(1, len(parts), 2)}
-
-
 def reference_sql() -> dict[str, str]:
-    frags = _fragments()
-    out = {}
-    for p in sorted(_HERE.glob("*.sql")):
-        if p.name.startswith("_"):
-            continue
-        sql = p.read_text()
-        for k, v in frags.items():
-            sql = sql.replace("{" + k + "}", v)
-        out[p.stem] = sql.strip().rstrip(";")
-    return out
+    return {p.stem: p.read_text().strip().rstrip(";") for p in sorted(_HERE.glob("*.sql"))}

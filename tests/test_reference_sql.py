@@ -37,7 +37,7 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     got = getattr(evaluation_jobs, name)(spark, str(base)).toPandas()
     want = _duck(base, reference_sql()[name])
     assert list(got.columns) == list(want.columns)
-    key = ["result_id", "fold"]
+    key = [c for c in ("result_id", "fold", "bin", "threshold") if c in got.columns]
     got = got.sort_values(key).reset_index(drop=True)
     want = want.sort_values(key).reset_index(drop=True)
     assert len(got) == len(want)

@@ -33,3 +33,20 @@ def test_auc_roc_matches_pair_count(spark):
     want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
     got = M.auc_roc(_pred(spark, rows)).first()["auc_roc"]
     assert math.isclose(got, want, rel_tol=1e-12)
+
+
+def test_average_precision_worked_example(spark):
+    rows = [(1, 0, y, int(s > 0.5), s) for y, s in [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)]]
+    got = M.average_precision(_pred(spark, rows)).first()["average_precision"]
+    # Steps: 0.8 -> recall 0.5 at precision 1; 0.35 -> recall 1 at precision 2/3.
+    assert math.isclose(got, 0.5 * 1.0 + 0.5 * (2 / 3), rel_tol=1e-12)
+
+
+def test_net_benefit_worked_example(spark):
+    rows = [(1, 0, y, int(s > 0.5), s) for y, s in [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)]]
+    curve = {round(r.threshold, 2): r for r in M.decision_curve(_pred(spark, rows)).collect()}
+    assert len(curve) == 99
+    # At 0.25 three rows are called positive (tp 2, fp 1); at 0.75 one (tp 1).
+    assert math.isclose(curve[0.25].net_benefit, 2 / 4 - 1 / 4 * (0.25 / 0.75), rel_tol=1e-12)
+    assert math.isclose(curve[0.75].net_benefit, 1 / 4, rel_tol=1e-12)
+    assert math.isclose(curve[0.5].treat_all, 2 / 4 - 2 / 4, abs_tol=1e-12)

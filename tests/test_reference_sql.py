@@ -3,9 +3,10 @@
 import math
 
 import duckdb
+import pandas as pd
 import pytest
 
-from occurra.plans import evaluation_jobs
+from occurra.plans import evaluation_jobs, feature_jobs
 from occurra.plans.sql import reference_sql
 from occurra.sources.tables import SCHEMAS
 
@@ -18,7 +19,11 @@ def _duck(folder, sql):
         path = folder / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    df = con.execute(sql).fetchdf()
+    for col in df.columns:
+        if isinstance(df[col].dtype, pd.DatetimeTZDtype):
+            df[col] = df[col].dt.tz_convert("UTC").dt.tz_localize(None)
+    return df
 
 
 def _same(a, b):
@@ -34,12 +39,12 @@ def _same(a, b):
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference_sql(spark, data_dir, name, folder):
     base = data_dir / folder
-    got = getattr(evaluation_jobs, name)(spark, str(base)).toPandas()
+    job = getattr(evaluation_jobs, name, None) or getattr(feature_jobs, name)
+    got = job(spark, str(base)).toPandas()
     want = _duck(base, reference_sql()[name])
     assert list(got.columns) == list(want.columns)
-    key = [c for c in ("result_id", "fold", "bin", "threshold") if c in got.columns]
-    got = got.sort_values(key).reset_index(drop=True)
-    want = want.sort_values(key).reset_index(drop=True)
+    got = got.sort_values(list(got.columns)).reset_index(drop=True)
+    want = want.sort_values(list(want.columns)).reset_index(drop=True)
     assert len(got) == len(want)
     for col in got.columns:
         for i, (a, b) in enumerate(zip(got[col].tolist(), want[col].tolist())):

@@ -17,7 +17,7 @@ from .context import Tables
 
 CONFIG_ID = 3
 SPLIT_SEED = 7
-REFERENCE_RESULT = 9
+STORED_RESULT = 9
 
 
 def _matrix(t: Tables, config_id: int = CONFIG_ID) -> DataFrame:
@@ -89,7 +89,7 @@ train_random_forest = _train("random_forest")
 train_gradient_boosting = _train("gradient_boosting")
 
 
-def _reference_folds(t: Tables, matrix: DataFrame, result_id: int = REFERENCE_RESULT) -> DataFrame:
+def _stored_result_folds(t: Tables, matrix: DataFrame, result_id: int = STORED_RESULT) -> DataFrame:
     """The matrix rows with the test fold they had in a stored result; rows without one drop out."""
     folds = t.raw("fold_predictions").where(F.col("result_id") == result_id).select(*KEY, "fold").distinct()
     return matrix.join(folds, KEY, "inner")
@@ -98,7 +98,7 @@ def _reference_folds(t: Tables, matrix: DataFrame, result_id: int = REFERENCE_RE
 def train_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fold, the outcome rate of the other folds, for every row of the fold."""
     t = Tables(spark, base_dir)
-    m = _reference_folds(t, mx.training_matrix(t, CONFIG_ID))
+    m = _stored_result_folds(t, mx.training_matrix(t, CONFIG_ID))
     per_fold = m.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
     tot = m.agg(F.count(F.lit(1)).alias("tn"), F.sum("label").alias("tp"))
     tot_row = tot.collect()[0]
@@ -111,7 +111,7 @@ def train_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
 def resample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Under-sample the majority label of the training folds (1 to 4); fold 0 is never touched."""
     t = Tables(spark, base_dir)
-    m = _reference_folds(t, mx.training_matrix(t, CONFIG_ID))
+    m = _stored_result_folds(t, mx.training_matrix(t, CONFIG_ID))
     train = m.where(F.col("fold") != 0)
     return splits.random_under_sample(train, SPLIT_SEED).select(*KEY, "label")
 
@@ -132,7 +132,7 @@ def fill_from_training(train: DataFrame, test: DataFrame) -> DataFrame:
 def preprocess_hooks(spark: SparkSession, base_dir: str, whole=None, per_fold=fill_from_training) -> DataFrame:
     """Apply a whole-matrix transform, then per fold a transform fitted on the other folds."""
     t = Tables(spark, base_dir)
-    m = _reference_folds(t, _matrix(t))
+    m = _stored_result_folds(t, _matrix(t))
     if whole is not None:
         m = whole(m)
     folds = sorted(r[0] for r in m.select("fold").distinct().collect())
@@ -154,7 +154,7 @@ def gender_rate_estimator(train: DataFrame, test: DataFrame) -> DataFrame:
 def custom_estimator(spark: SparkSession, base_dir: str, estimator=gender_rate_estimator) -> DataFrame:
     """Cross-validate a caller-supplied estimator (a train/test DataFrame function) over stored folds."""
     t = Tables(spark, base_dir)
-    m = _reference_folds(t, _matrix(t))
+    m = _stored_result_folds(t, _matrix(t))
     folds = sorted(r[0] for r in m.select("fold").distinct().collect())
     parts = [estimator(m.where(F.col("fold") != k), m.where(F.col("fold") == k)) for k in folds]
     out = parts[0]

@@ -22,7 +22,7 @@ from ..sources import store
 from . import matrix as mx
 from . import training as tr
 from .context import Tables
-from .model_jobs import CONFIG_ID, REFERENCE_RESULT, SPLIT_SEED
+from .model_jobs import CONFIG_ID, STORED_RESULT, SPLIT_SEED
 
 CV_ALGORITHMS = ["logistic_regression", "random_forest", "gradient_boosting", "baseline"]
 
@@ -134,14 +134,14 @@ def rfe_cv(spark: SparkSession, base_dir: str) -> DataFrame:
                         (F.col("n_features") == F.lit(best["n_features"])).alias("chosen"))
 
 
-def _reference_result(t: Tables, result_id: int = REFERENCE_RESULT) -> dict:
+def _stored_result(t: Tables, result_id: int = STORED_RESULT) -> dict:
     r = t.raw("sweep_results").where(F.col("result_id") == result_id).collect()[0].asDict()
     return r
 
 
-def refit(t: Tables, result_id: int = REFERENCE_RESULT):
+def refit(t: Tables, result_id: int = STORED_RESULT):
     """Retrain a stored result's configuration on the training side of the holdout, as in its sweep."""
-    res = _reference_result(t, result_id)
+    res = _stored_result(t, result_id)
     m = splits.holdout_split(_matrix(t, res["config_id"]), 0.2, SPLIT_SEED, by_patient=True)
     train, test = m.where(~F.col("is_test")).drop("is_test"), m.where(F.col("is_test")).drop("is_test")
     sampler = None if res["sampler"] == "none" else (lambda df: splits.SAMPLERS[res["sampler"]](df, SPLIT_SEED))
@@ -209,7 +209,7 @@ def predict_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaded.score(rows).select(*KEY, "probabilities", "y_pred")
 
 
-def _result_scores(t: Tables, result_id: int = REFERENCE_RESULT) -> DataFrame:
+def _result_scores(t: Tables, result_id: int = STORED_RESULT) -> DataFrame:
     """One row per occurrence of a stored result (its copies collapse)."""
     return t.raw("fold_predictions").where(F.col("result_id") == result_id) \
         .dropDuplicates(["medical_record_number", "age_in_days"])

@@ -69,6 +69,7 @@ class WordAutomaton:
             if self.parts[n] is None or self._stays(*self.parts[n], limit=n):
                 self.token[own] = n
                 self.opens.update(own[:k] for k in range(1, len(own)))
+        self.longest = max(map(len, self.token))
         self.clean: dict[tuple[int, int], bool] = {}
         self.states: list[tuple] = [("", (), -1)]
         self.known = {self.states[0]: 0}
@@ -96,6 +97,20 @@ class WordAutomaton:
             else:
                 right, limit = b[0], right + 1
 
+    def fits(self, left: int, right: int) -> bool:
+        """Whether two tokens can stand side by side in an encoding."""
+        ok = self.clean.get((left, right))
+        if ok is None:
+            ok = self.clean[left, right] = self._stays(left, right)
+        return ok
+
+    def forget_states(self) -> None:
+        """Start over with the start state alone, so that the compiled part stays bounded."""
+        self.clean.clear()
+        self.states = [("", (), -1)]
+        self.known = {self.states[0]: 0}
+        self.moves = [{}]
+
     def step(self, state: int, symbol: str) -> tuple[int, int]:
         """The next state and the change in the number of tokens when a symbol is read."""
         if (known := self.moves[state].get(symbol)) is not None:
@@ -105,12 +120,8 @@ class WordAutomaton:
         for k, entry in enumerate(before):
             if entry is None or (t := self.token.get(suffix[k:])) is None:
                 continue
-            if entry[0] >= 0:
-                ok = self.clean.get((entry[0], t))
-                if ok is None:
-                    ok = self.clean[entry[0], t] = self._stays(entry[0], t)
-                if not ok:
-                    continue
+            if entry[0] >= 0 and not self.fits(entry[0], t):
+                continue
             more = entry[1] + 1
             break
         else:

@@ -8,6 +8,7 @@ the longest word of every shingle holds none of them and is skipped at once. Nul
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,21 @@ NOTICES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
-WIDTH, BANDS, SHARE = 5, 16, 0.8
+WIDTH, BANDS, SHARE = 5, 12, 0.8
 MOST_NOTICES = 2000
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The body with a value that is worked out once for each row, not again for each element that uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def shingles(text: Column) -> Column:
     """Hashes of the runs of five lower-case words; none for a text with fewer."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - WIDTH + 1, F.lit(1))),
-                       lambda i: F.xxhash64(F.array_join(F.slice(words, i, WIDTH), " ")))
-    return F.when(F.size(words) >= WIDTH, runs).otherwise(F.array().cast("array<bigint>"))
+    return bound(words, lambda w: F.when(F.size(w) >= WIDTH, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - WIDTH + 1, F.lit(1))),
+        lambda i: F.xxhash64(F.array_join(F.slice(w, i, WIDTH), " ")))).otherwise(F.array().cast("array<bigint>")))
 
 
 def permuted(hashes: Column) -> Column:
@@ -57,15 +63,16 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, share: floa
         words = re.findall(r"[^\W_]+", notice.lower())
         needed |= {max(words[k:k + WIDTH], key=len) for k in range(len(words) - WIDTH + 1)}
     texts = docs.select("doc_id", "text").where(F.lower("text").rlike("|".join(map(re.escape, sorted(needed)))))
-    texts = texts.select("doc_id", shingles(F.col("text")).alias("all")).where("size(all) > 0")
+    texts = texts.select("doc_id", shingles(F.col("text")).alias("all"))
 
-    def hits(size: int, wanted: set[int]) -> Column:
-        starts = F.sequence(F.lit(1), F.size("all"), F.lit(max(1, size // 4)))
-        found = F.flatten(F.transform(permuted(F.col("all")), lambda p: F.transform(
-            starts, lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), F.array_min(F.slice(p, i, size)).alias("key")))))
+    def hits(bands: Column, size: int, wanted: set[int]) -> Column:
+        # One shingle is its own minimum in every order, so one band finds it.
+        found = F.flatten(F.transform(F.slice(bands, 1, BANDS if size > 1 else 1), lambda p: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(p), F.lit(1)), F.lit(max(1, size // 4))), lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), F.array_min(F.slice(p, i, size)).alias("key")))))
         return F.filter(found, lambda h: h["key"].isin(sorted(wanted)))
 
-    found = texts.withColumn("hit", F.explode(F.concat(*(hits(s, w) for s, w in sorted(keys.items())))))
+    found = texts.withColumn("hit", F.explode(bound(
+        permuted(F.col("all")), lambda bands: F.concat(*(hits(bands, s, w) for s, w in sorted(keys.items()))))))
     near = F.slice("all", F.greatest(F.col("hit.at") - F.col("hit.size"), F.lit(1)), 3 * F.col("hit.size"))
     found = found.select("doc_id", F.col("hit.key").alias("key"), near.alias("near")).join(known, "key")
     contained = F.size(F.array_intersect("own", "near")) / F.size(F.array_distinct("own"))

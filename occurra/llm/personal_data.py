@@ -118,7 +118,8 @@ def fit_candidates(docs: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
 
     found = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, start long, x array<double>, y double")
     rows = found.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(sample).select("x", "y").collect()
-    return BoostedTrees(np.array([r["x"] for r in rows], float).reshape(len(rows), -1), np.array([r["y"] for r in rows]))
+    x = np.array([r["x"] for r in rows], float) if rows else np.empty((0, 1))
+    return BoostedTrees(x, np.array([r["y"] for r in rows]))
 
 
 def find_spans(text: str, model: BoostedTrees) -> tuple[list[Span], list[Span]]:

@@ -57,10 +57,10 @@ def anchors(hasher: Hasher) -> np.ndarray:
     return low
 
 
-def repeated_within(hashes: np.ndarray) -> np.ndarray:
-    """Which windows occur more than once in their text; each forms a region alone, so no region repeats itself."""
-    order = np.argsort(hashes)
-    same = np.concatenate(([False], hashes[order[1:]] == hashes[order[:-1]], [False]))
+def repeated_within(hashes: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Which windows occur again in their own run; each forms a region alone, so no region repeats itself."""
+    order = np.argsort(hashes, kind="stable")
+    same = np.concatenate(([False], (hashes[order[1:]] == hashes[order[:-1]]) & (run[order[1:]] == run[order[:-1]]), [False]))
     out = np.zeros(len(hashes), bool)
     out[order] = same[1:] | same[:-1]
     return out
@@ -78,8 +78,10 @@ def regions(docs: DataFrame) -> DataFrame:
                     continue
                 hasher = Hasher(data)
                 low = anchors(hasher)
-                alone = repeated_within(hasher.every(LENGTH))
-                first = np.flatnonzero(np.concatenate(([True], (low[1:] != low[:-1]) | alone[1:] | alone[:-1])))
+                starts = np.concatenate(([True], low[1:] != low[:-1]))
+                alone = repeated_within(hasher.every(LENGTH), np.cumsum(starts))
+                starts[1:] |= alone[1:] | alone[:-1]
+                first = np.flatnonzero(starts)
                 last = np.append(first[1:], len(low)) - 1
                 parts.append((low[first].view(np.int64), hasher.of(first, last + LENGTH).view(np.int64),
                               np.full(len(first), doc), first << 32 | last))

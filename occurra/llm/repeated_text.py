@@ -20,6 +20,7 @@ from .corpus import read_table, stored
 from .near_duplicates import mixed
 
 LENGTH, GRAM = 100, 40
+PLACE = np.uint64(0xFFFFFFFF)
 BASE = 0x9E3779B97F4A7C15
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
@@ -47,27 +48,22 @@ class Hasher:
         return mixed((self.sums[size:] - self.sums[:n]) * Hasher.inverse[:n] + np.uint64(size))
 
 
-def anchors(hasher: Hasher) -> np.ndarray:
-    """The smallest gram hash in each window."""
-    low, width, wanted = hasher.every(GRAM), 1, LENGTH - GRAM + 1
+def anchors(grams: np.ndarray) -> np.ndarray:
+    """For each window the place of the smallest of its grams, the first one of equals.
+
+    Grams are compared by half of their hash, with the place in the other half. Equal windows have their smallest gram
+    at the same distance from their start, so two windows that share one place always differ.
+    """
+    low, width, wanted = grams & ~PLACE | np.arange(len(grams), dtype=np.uint64), 1, LENGTH - GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
         low = np.minimum(low[:-step], low[step:])
         width += step
-    return low
-
-
-def repeated_within(hashes: np.ndarray, run: np.ndarray) -> np.ndarray:
-    """Which windows occur again in their own run; each forms a region alone, so no region repeats itself."""
-    order = np.argsort(hashes, kind="stable")
-    same = np.concatenate(([False], (hashes[order[1:]] == hashes[order[:-1]]) & (run[order[1:]] == run[order[:-1]]), [False]))
-    out = np.zeros(len(hashes), bool)
-    out[order] = same[1:] | same[:-1]
-    return out
+    return low & PLACE
 
 
 def regions(docs: DataFrame) -> DataFrame:
-    """Runs of windows with one anchor: anchor, region hash, doc_id, and `at`, the first and last window in one number."""
+    """Runs of windows with one anchor in one place: anchor, region hash, doc_id, and `at`, the first and last window in one number."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -77,13 +73,11 @@ def regions(docs: DataFrame) -> DataFrame:
                 if len(data) < LENGTH:
                     continue
                 hasher = Hasher(data)
-                low = anchors(hasher)
-                starts = np.concatenate(([True], low[1:] != low[:-1]))
-                alone = repeated_within(hasher.every(LENGTH), np.cumsum(starts))
-                starts[1:] |= alone[1:] | alone[:-1]
-                first = np.flatnonzero(starts)
-                last = np.append(first[1:], len(low)) - 1
-                parts.append((low[first].view(np.int64), hasher.of(first, last + LENGTH).view(np.int64),
+                grams = hasher.every(GRAM)
+                places = anchors(grams)
+                first = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
+                last = np.append(first[1:], len(places)) - 1
+                parts.append((grams[places[first]].view(np.int64), hasher.of(first, last + LENGTH).view(np.int64),
                               np.full(len(first), doc), first << 32 | last))
                 if len(parts) == 500:
                     yield pd.DataFrame(dict(zip(("anchor", "region", "doc_id", "at"), map(np.concatenate, zip(*parts)))))
@@ -108,22 +102,29 @@ def windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(spans, "doc_id").mapInPandas(run, "window long, doc_id long, at long")
 
 
-def later(rows: DataFrame, key: str) -> DataFrame:
-    """Rows that aren't the first of their key in the order of documents and places."""
-    first = rows.groupBy(key).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(first.select(key, "first"), key).where(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at")
+def first_places(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key its first row in the order of documents and places, and the number of rows.
+
+    It is stored so that joins with it shuffle both sides by themselves, which lets Spark split very frequent keys.
+    """
+    return stored(rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")), "firsts")
+
+
+def later(rows: DataFrame, firsts: DataFrame, *keys: str) -> DataFrame:
+    """Rows that aren't the first of their key."""
+    return rows.join(firsts.where("n > 1").drop("n"), [*keys]).where(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per document the repeated windows, as a list of first and last window starts in one number each."""
     found = regions(docs)
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     found = stored(found.join(shared, "anchor"), "regions")
-    firsts = found.groupBy("region", "anchor").agg(F.min(F.struct("doc_id", "at")).alias("f")).select("anchor", "f.*")
-    mixed_anchors = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    compared = firsts.join(mixed_anchors, "anchor")
-    single = stored(windows(docs, compared), "windows")
-    return later(found, "region").union(later(single, "window")).groupBy("doc_id").agg(F.collect_list("at").alias("spans"))
+    firsts = first_places(found, "anchor", "region")
+    unlike = stored(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    single = stored(windows(docs, firsts.join(unlike, "anchor").select("first.*")), "windows")
+    repeats = later(found, firsts, "anchor", "region").union(later(single, first_places(single, "window"), "window"))
+    return repeats.groupBy("doc_id").agg(F.collect_list("at").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

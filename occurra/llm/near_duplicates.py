@@ -133,7 +133,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = stored(sets.select("digest", "s.*"), "sets")
     posts = sets.select("doc_id", "n_shingles", F.posexplode("signature").alias("at", "value")).select(
         "doc_id", "n_shingles", F.xxhash64("at", "value").alias("key"))
-    leaders = posts.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    # Stored tables let Spark split the postings of very frequent keys in the joins below.
+    leaders = stored(posts.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1"), "leaders")
     stars = posts.join(leaders, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     links = stored(confirmed(stars, docs, width, percent), "links")
     shared = posts.join(leaders.select("key"), "key")

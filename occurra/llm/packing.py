@@ -7,30 +7,41 @@ often as the counts allow. Spark numbers the pieces of each length and looks up
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .corpus import read_table, stored
-from .trie_encoding import WordIds
-from .word_bpe import tokenizer_file
+from .word_bpe import WordCache, tokenizer_file
 
 PIECE_TYPE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANK_BUCKETS = 512
 SEPARATOR = array("I", [0])
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordCache:
+    """Per word its ids as unsigned 32-bit numbers, kept between the tasks of a worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    library = Tokenizer.from_file(path)
+    return WordCache(lambda words: (
+        array("I", e.ids).tobytes() for e in library.encode_batch_fast(words, add_special_tokens=False)))
+
+
 def cut_documents(docs: DataFrame, path: str, capacity: int) -> DataFrame:
     """Encode texts, end each with id 0, and cut those longer than the capacity. A null text is an empty one."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordIds(path, lambda ids: array("I", ids).tobytes())
+        encoder = word_ids(path)
         for batch in batches:
             rows = []
             for doc, parts in zip(batch["doc_id"], encoder.of(batch["text"].fillna("").tolist())):

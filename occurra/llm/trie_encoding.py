@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from .corpus import read_table
-from .word_bpe import WordAutomaton, automaton, split_words, tokenizer_file
-
-CACHED_WORDS = 300_000
+from .word_bpe import WordAutomaton, WordCache, automaton, tokenizer_file
 
 
 def encode_pieces(bpe: WordAutomaton, pieces: Iterable[str]) -> dict[str, list[int]]:
@@ -48,34 +47,26 @@ def encode_pieces(bpe: WordAutomaton, pieces: Iterable[str]) -> dict[str, list[i
     return out
 
 
-class WordIds:
-    """Ids of words, kept for later texts in a cache of bounded size."""
+@lru_cache(maxsize=1)
+def word_encodings(path: str) -> WordCache:
+    """Per word the number of tokens, and their ids and strings after a space each; kept between tasks of a worker."""
+    bpe = automaton(path)
 
-    def __init__(self, path: str, form):
-        self.bpe, self.form, self.known = automaton(path), form, {}
+    def make(words: list[str]) -> Iterator[tuple[int, str, str]]:
+        cut = bpe.pieces(words)
+        known = encode_pieces(bpe, (p for parts in cut for p in parts if isinstance(p, str)))
+        for parts in cut:
+            ids = [i for p in parts for i in (known[p] if isinstance(p, str) else [p])]
+            yield len(ids), "".join(f" {i}" for i in ids), "".join(" " + bpe.shown[i] for i in ids)
 
-    def of(self, texts: list[str]) -> Iterator[list]:
-        """For each text, the formed ids of its words, in order."""
-        for text in texts:
-            words = split_words(text)
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                cut = self.bpe.pieces(new)
-                ids = encode_pieces(self.bpe, (p for parts in cut for p in parts if isinstance(p, str)))
-                for word, parts in zip(new, cut):
-                    self.known[word] = self.form([i for p in parts for i in (ids[p] if isinstance(p, str) else [p])])
-            yield list(map(self.known.__getitem__, words))
+    return WordCache(make)
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text: doc_id, n_tokens, ids_sha256, decoded_sha256."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shown = automaton(path).shown
-        encoder = WordIds(path, lambda ids: (len(ids), "".join(f" {i}" for i in ids), "".join(" " + shown[i] for i in ids)))
+        encoder = word_encodings(path)
         for batch in batches:
             rows = []
             for parts in encoder.of(batch["text"].fillna("").tolist()):

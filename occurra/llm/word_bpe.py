@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -32,6 +33,25 @@ def split_words(text: str) -> list[str]:
     return SPACES.findall(text) if NOT_SPACE_TO_PYTHON_ONLY.search(text) else text.split()
 
 
+class WordCache:
+    """What `make` returns for words, kept for later texts until `most` words are known."""
+
+    def __init__(self, make: Callable[[list[str]], Iterable], most: int = 300_000):
+        self.make, self.most, self.known = make, most, {}
+
+    def of(self, texts: Iterable[str]) -> Iterator[list]:
+        """For each text, what was made of its words, in order."""
+        for text in texts:
+            words = split_words(text)
+            new = list(set(words).difference(self.known))
+            if new:
+                if len(self.known) > self.most:
+                    self.known.clear()
+                    new = list(set(words))
+                self.known.update(zip(new, self.make(new)))
+            yield list(map(self.known.__getitem__, words))
+
+
 class WordAutomaton:
     """Deterministic BPE automaton with token counts on its transitions; see the module's description."""
 

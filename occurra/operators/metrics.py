@@ -138,12 +138,6 @@ def average_precision(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob") ->
                                     .alias("average_precision"))
 
 
-def _with_null_metric(pred, groups, metric_df, name):
-    """Keep groups whose metric is undefined (no positives) with a NULL value."""
-    keys = pred.select(*groups).distinct()
-    return keys.join(metric_df, list(groups), "left").select(*groups, name)
-
-
 def fold_statistics(pred: DataFrame, result="result_id", fold="fold", y="y_true") -> DataFrame:
     """Test size and rate per fold; the training side is the result's other folds."""
     f = pred.groupBy(result, fold).agg(F.count(F.lit(1)).alias("num_test_rows"), F.sum(y).alias("_pos"))

@@ -152,7 +152,7 @@ def fit(train: DataFrame, algorithm, seed: int = 42, space: FeatureSpace | None
     space = space or fit_feature_space(train)
     vec = vectorize(train, space)
     inputs = Pipeline(stages=input_pipeline()).fit(vec)
-    x = inputs.transform(vec).select("label", "model_input").persist(StorageLevel.MEMORY_AND_DISK)
+    x = inputs.transform(vec).select(*KEY, "label", "model_input").persist(StorageLevel.MEMORY_AND_DISK)
     first = x.first()
     n_inputs = len(first["model_input"]) if first is not None else 0
     est = classifier(algorithm, seed, **params) if isinstance(algorithm, str) else algorithm

@@ -27,15 +27,18 @@ def unit_hash(seed: int, cols=KEY) -> Column:
 
 
 def _n_buckets(n_rows: int, rows_per_bucket: int = 50_000) -> int:
-    return max(1, min(100_000, n_rows // rows_per_bucket + 1))
+    return n_rows // rows_per_bucket + 1
 
 
 def seeded_rank(df: DataFrame, by: list[str], seed: int, n_rows: int | None = None) -> DataFrame:
-    """Add ``_rank`` (0-based) inside each ``by`` group, in seeded hash order."""
+    """Add ``_rank`` (0-based) inside each ``by`` group, in seeded hash order.
+
+    Buckets are ranges of the hash, so their number has no effect on the order.
+    """
     n_rows = df.count() if n_rows is None else n_rows
     nb = _n_buckets(n_rows)
     h = key_hash(seed)
-    x = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(nb)).cast("int"))
+    x = df.withColumn("_h", h).withColumn("_b", F.floor((F.col("_h") / F.lit(2.0 ** 64) + 0.5) * nb))
     sizes = x.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     wp = Window.partitionBy(*by).orderBy("_b").rowsBetween(_UNB, -1)
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_bn").over(wp), F.lit(0))).drop("_bn")

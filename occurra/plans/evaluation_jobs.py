@@ -170,7 +170,7 @@ def rfe_effect_comparison(spark: SparkSession, base_dir: str, runs=(1, 2), basel
     rows = rr.join(X.summaries_for(rr, t.raw("fold_predictions")), "result_id", "left")
     rows = X.restrict(rows, [("target", "eq", "adverse_event")])
     tags = t.raw("sweep_runs").select("run_id", (F.col("run_id") == baseline_run).alias("baseline"), "uses_rfe")
-    return X.distribution(rows.join(F.broadcast(tags), "run_id"), "auc_roc_mean", ["baseline", "uses_rfe"])
+    return X.distribution(rows.join(tags, "run_id"), "auc_roc_mean", ["baseline", "uses_rfe"])
 
 
 def predictions_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

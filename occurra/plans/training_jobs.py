@@ -61,7 +61,7 @@ def sweep_grid() -> list[dict]:
 
 
 def run_sweep(t: Tables, root: str, grid: list[dict], algorithms=CV_ALGORITHMS, samplers=("none",),
-              run_id: str = "sweep-1", rfe_step: int | None = None) -> DataFrame:
+              run_id: str = "sweep-1", rfe_step: int | None = tr.RFE_STEP) -> DataFrame:
     """Cross-validate every configuration; resumable: configurations with stored results are skipped.
 
     The run record gets its start time before any fit and its end time after the last. Each

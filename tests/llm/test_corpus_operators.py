@@ -156,6 +156,27 @@ def test_classifier_against_labels(spark, data_dir):
     assert (found["kept"] == good).mean() > 0.9
 
 
+def test_classifier_rejects_what_no_labeller_finds(spark, data_dir):
+    base = str(data_dir / "sf0.1")
+    docs, labels = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("documents", "labels"))
+    found = weak_labels.classify(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id").join(
+        docs.select("doc_id", "text", "lang"), "doc_id").toPandas()
+    silent = np.array([weak_labels.votes(t, weak_labels.WORD.findall(t)) == 0 for t in found["text"].fillna("")])
+    toxic, good = (found["toxic"] == 1) & silent, (found["toxic"] == 0) & (found["quality"] == 1)
+    assert (~found["kept"][toxic]).mean() > 0.5
+    assert found["kept"][good].mean() > 0.97
+
+
+def test_classifier_without_labels(spark):
+    # Made-up texts: plain ones, and insults among words of their own.
+    def words(first, i, size):
+        return " ".join(first + "".join(2 * chr(97 + int(c)) for c in str((i + k * k) % size)) for k in range(1, 60))
+
+    made = [(i, words("w", i, 97)) for i in range(200)] + [(i, words("r", i, 89) + " idiot" * (i % 4 > 0)) for i in range(200, 240)]
+    found = rows(weak_labels.classify(spark.createDataFrame(made, "doc_id long, text string")))
+    assert all(r.kept == (i < 200) for i, r in found.items() if i % 4 or i < 200)
+
+
 def test_empty_tables(spark, docs):
     none, path = docs.where("false"), tokenizer_file("word_bpe_49k.json")
     for result in (packing.pack_documents(none, path), token_counts.count_tokens(none, path), near_duplicates.link_documents(none),

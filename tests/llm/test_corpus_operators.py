@@ -149,6 +149,16 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license, round(r.containment, 2)) for r in found} == {(1, "MIT", 1.0), (5, "GPL-3.0", 0.88)}
 
 
+def test_full_license_texts_and_short_notices(spark):
+    full = {name: texts[-1] for name, texts in license_scan.known_notices().items() if len(texts[-1]) > 500}
+    made = [(i, "x " * 50 + text + " y" * 700) for i, text in enumerate(full.values())] + [
+        (100, "(c) Someone.\nAll  rights reserved."), (101, "All rights are reserved; overall rights reserved")]
+    found = {(r.doc_id, r.license) for r in license_scan.find_notices(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert {"MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "MPL-2.0"} <= set(full)
+    assert set(enumerate(full)) <= found
+    assert {x for x in found if x[0] >= 100} == {(100, "all-rights-reserved")}
+
+
 def test_classifier_against_labels(spark, data_dir):
     base = str(data_dir / "sf0.01")
     found = weak_labels.document_classes(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").toPandas()

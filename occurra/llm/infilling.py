@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import read_table
+from .corpus import read_table, slices
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
-SLICE_BYTES = 1 << 25
 EACH = np.uint64(0x0101010101010101)
 HIGH = EACH << np.uint64(7)
 
@@ -95,16 +94,6 @@ def rearrange(texts: pa.StringArray, first: np.ndarray, second: np.ndarray, plai
     return out
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts take about `most` bytes together, so that memory is bounded by the longest text."""
-    sizes = np.array([len(t.as_buffer()) for t in batch.column(column)], np.int64)
-    part = (np.cumsum(sizes) - sizes) // most
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
 def ask_for_middles(docs: DataFrame, seed: int = 1, plain_percent: int = 10, suffix_first_percent: int = 20) -> DataFrame:
     """doc_id, n (units), form (plain, psm or spm), prefix_chars, middle_chars and output, the rearranged text."""
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)

@@ -15,25 +15,27 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from .corpus import read_table, stored
+from .corpus import read_table, slices, stored
 from .word_bpe import tokenizer_file
 
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" [^ ]*(?:(?<=[{SPACES}]) [^ ]*)*")
 CUT = re.compile(f"(?<=[^{SPACES}]) ")
 PART_CHARACTERS = 1 << 20
-MOST_CHUNKS = 200_000
+SLICE_BYTES = 1 << 22
+MOST_CHUNKS = 500_000
 #: Below this number of distinct pairs their counts go to every task (24 bytes each); more are joined by a shuffle.
 SMALL_PAIRS = 2_000_000
-MADE = ("row long, doc_id string, n_a long, n_b long, n_groups long, n_links long, groups string, "
+MADE = ("row long, doc_id {}, n_a long, n_b long, n_groups long, n_links long, groups string, "
         "same array<int>, same_links array<int>, a array<int>, b array<int>, links array<int>")
 
 
@@ -56,51 +58,105 @@ class Aligner:
         with open(a_path, encoding="utf-8") as f:
             vocabulary = json.load(f)["model"]["vocab"]
         byte = byte_of_character()
-        self.a_bytes = {i: bytes(map(byte.__getitem__, t)) for t, i in vocabulary.items() if all(c in byte for c in t)}
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(byte[c] for c in token)
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         written = {t: i for i, t in reversed(list(enumerate(self.b_bytes))) if not self.b.is_control(i) and not self.b.is_unknown(i)}
-        self.same = np.full(self.a.get_vocab_size(), -1, np.int64)
-        for i, t in self.a_bytes.items():
-            self.same[i] = written.get(t, -1)
+        self.same = np.array([written.get(t, -1) for t in self.a_bytes], np.int64)
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
+        # Ids as text with what may follow them: the next id, the other side, the next group, the next chunk.
+        self.written = [f"{i}{end}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for end in ",|;\n"]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.shown: list[str] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.pairs: list[np.ndarray] = []
+        self.sizes = np.empty((0, 4), np.int64)
+        self.pairs = np.empty(0, np.int64)
 
-    def learn(self, chunks: list[str]) -> None:
-        """Encode and align new chunks. Each begins with a space, which the second tokenizer adds by itself."""
+    def encode(self, chunks: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+        """The ids on both sides, and which chunks both give back byte for byte; others get no ids."""
         a = [e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
-        b = self.b.encode([c[1:] for c in chunks], num_threads=1)
-        for chunk, left, right in zip(chunks, a, b):
-            self.known[chunk] = len(self.sizes)
-            text = chunk.encode()
-            # The second tokenizer adds no space to an empty text.
-            right = right or [self.b.piece_to_id("▁")]
-            x, y = [self.a_bytes[i] for i in left], [self.b_bytes[i] for i in right]
-            if b"".join(x) != text or b"".join(y) != text:
-                self.sizes.append((-1, 0, 0, 0))
-                self.shown.append("")
-                self.pairs.append(np.empty(0, np.int64))
-                continue
-            groups, pairs = align(left, list(map(len, x)), right, list(map(len, y)))
-            self.sizes.append((len(left), len(right), len(groups), len(pairs)))
-            self.shown.append(";".join(f"{','.join(map(str, g))}|{','.join(map(str, h))}" for g, h in groups))
-            self.pairs.append(np.array([i << 32 | j for i, j in pairs], np.int64))
-
-    def chunks(self, text: str) -> np.ndarray:
-        """The numbers of the chunks of a text that begins with a space."""
-        found = []
-        for part in parts(text):
-            chunks = CHUNK.findall(part)
-            new = list(set(chunks).difference(self.known))
-            if new:
-                self.learn(new)
-            found.append(np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks)))
-        return np.concatenate(found)
+        # The second tokenizer adds the first space by itself, but not to an empty text.
+        lone = [self.b.piece_to_id("▁")]
+        b = [ids or lone for ids in self.b.encode([c[1:] for c in chunks], num_threads=1)]
+        exact = np.ones(len(chunks), bool)
+        for ids, made in ((a, self.a_bytes), (b, self.b_bytes)):
+            if b"".join(map(made.__getitem__, chain.from_iterable(ids))) != "".join(chunks).encode():
+                exact &= [b"".join(map(made.__getitem__, i)) == c.encode() for i, c in zip(ids, chunks)]
+        if not exact.all():
+            a, b = ([i if ok else [] for i, ok in zip(ids, exact)] for ids in (a, b))
+        return a, b, exact
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode and align new chunks, all at once."""
+        left, right, exact = self.encode(chunks)
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(chunks)) for ids in (left, right))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((left, n_a), (right, n_b)))
+        a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_last, b_last = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+
+        # Two tokens with the same bytes are a whole group; only tokens of other groups are compared by place.
+        alone = np.flatnonzero(a_last)[np.bincount(a_group) == 1] if len(a) else np.empty(0, np.int64)
+        partner = np.searchsorted(b_end, a_end[alone])
+        alone, partner = (x[self.same[a[alone]] == b[partner]] for x in (alone, partner))
+        first = np.searchsorted(b_end, a_end - self.a_sizes[a], "right")
+        links = np.searchsorted(b_end - self.b_sizes[b], a_end) - first
+        links[alone] = 1
+        starts = np.cumsum(links) - links
+        linked = np.repeat(first - starts, links) + np.arange(links.sum())
+        linked[starts[alone]] = partner
+        self.pairs = np.concatenate([self.pairs, np.repeat(a, links) << 32 | b[linked]])
+
+        def per_chunk(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+            return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(n)])])
+
+        self.sizes = np.concatenate([self.sizes, np.stack([np.where(exact, n_a, -1), n_b, per_chunk(a_last, n_a), per_chunk(links, n_a)], 1)])
+        text = np.empty(len(a) + len(b), np.int64)
+        text[np.arange(len(a)) + np.concatenate([[0], np.flatnonzero(b_last) + 1])[a_group]] = 4 * a + a_last
+        ends = 2 * b_last
+        ends[np.cumsum(n_b)[exact] - 1] = 3
+        text[np.arange(len(b)) + (np.flatnonzero(a_last) + 1)[b_group]] = 4 * b + ends
+        made = iter("".join(map(self.written.__getitem__, text.tolist())).split("\n"))
+        self.shown += [next(made) if ok else "" for ok in exact.tolist()]
+        self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks))))
+
+    def chunks(self, texts: list[str]) -> list[np.ndarray]:
+        """The numbers of the chunks of each text; empty texts have none."""
+        found: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in texts]
+        waiting, size = [], 0
+        pieces = ((k, part) for k, text in enumerate(texts) if text for part in parts(" " + text))
+        for k, part in chain(pieces, [(-1, "")]):
+            if k >= 0:
+                waiting.append((k, CHUNK.findall(part)))
+                size += len(part)
+            if size > PART_CHARACTERS or k < 0:
+                new = set(chain.from_iterable(c for _, c in waiting)).difference(self.known)
+                if new:
+                    self.learn(list(new))
+                for owner, chunks in waiting:
+                    found[owner].append(np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks)))
+                waiting, size = [], 0
+        return list(map(np.concatenate, found))
+
+    def pairs_of(self, documents: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct linked pairs of each document as document, a, b and their number of links."""
+        keys, times = np.unique(documents << 32 | chunks, return_counts=True)
+        documents, chunks = keys >> 32, keys & 0xFFFFFFFF
+        n = self.sizes[chunks, 3]
+        starts = np.cumsum(self.sizes[:, 3])[chunks] - n
+        pairs = self.pairs[np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        a, b = pairs >> 32, pairs & 0xFFFFFFFF
+        keys = (np.repeat(documents, n) * len(self.a_bytes) + a) * len(self.b_bytes) + b
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        links = np.add.reduceat(np.repeat(times, n)[order], first) if len(first) else first
+        rest, b = np.divmod(keys[first], len(self.b_bytes))
+        return *np.divmod(rest, len(self.a_bytes)), b, links
 
 
 def parts(text: str, size: int = PART_CHARACTERS) -> Iterator[str]:
@@ -113,31 +169,6 @@ def parts(text: str, size: int = PART_CHARACTERS) -> Iterator[str]:
         at = end
 
 
-def align(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups between the places where both sides end a token, and the pairs of tokens that overlap."""
-    groups, pairs, left, right = [], [], [], []
-    i = j = 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    while True:
-        if not left or left[-1][0] != i:
-            left.append((i, a[i]))
-        if not right or right[-1][0] != j:
-            right.append((j, b[j]))
-        pairs.append((a[i], b[j]))
-        next_a, next_b = a_end <= b_end, b_end <= a_end
-        if next_a and next_b:
-            groups.append(([t for _, t in left], [t for _, t in right]))
-            left, right = [], []
-        if next_a:
-            i += 1
-            if i == len(a):
-                return groups, pairs
-            a_end += a_sizes[i]
-        if next_b:
-            j += 1
-            b_end += b_sizes[j]
-
-
 @lru_cache(maxsize=1)
 def aligner(a_path: str, b_path: str) -> Aligner:
     """One aligner for each Python worker, kept between tasks."""
@@ -152,40 +183,39 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     documents have each pair of the first kind.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lists(owner: np.ndarray, n: int, *columns: np.ndarray) -> list[pa.Array]:
+        borders = pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32())
+        return [pa.ListArray.from_arrays(borders, pa.array(c, pa.int32())) for c in columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(a_path, b_path)
         holders = np.zeros(len(both.same), np.int64)
-        for batch in batches:
-            rows = []
-            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
-                if len(both.sizes) > MOST_CHUNKS:
-                    both.forget()
-                found = both.chunks(" " + text) if text else np.empty(0, np.int64)
-                numbers, times = np.unique(found, return_counts=True)
-                sizes = [both.sizes[k] for k in numbers]
-                if not sizes or min(s[0] for s in sizes) < 0:
-                    rows.append((row, doc_id, 0, 0, 0, 0, "", *([],) * 5))
-                    continue
-                pairs = [both.pairs[k] for k in numbers]
-                keys, place = np.unique(np.concatenate(pairs), return_inverse=True)
-                links = np.bincount(place, np.repeat(times, [len(p) for p in pairs])).astype(np.int64)
-                a, b = keys >> 32, keys & 0xFFFFFFFF
-                same = both.same[a] == b
-                holders[a[same]] += 1
-                rows.append((row, doc_id, *(times @ np.array(sizes)).tolist(), ";".join(map(both.shown.__getitem__, found.tolist())),
-                             *(x.astype(np.int32) for x in (a[same], links[same], a[~same], b[~same], links[~same]))))
-                if len(rows) == 500:
-                    yield pd.DataFrame(rows, columns=names)
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=names)
-        used = np.flatnonzero(holders)
-        yield pd.DataFrame([(None, None, 0, 0, 0, 0, "", used.astype(np.int32), holders[used].astype(np.int32), [], [], [])], columns=names)
-
-    names = [field.split()[0] for field in MADE.split(", ")]
-    # As text, ids stay exact where some are null.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return rows.mapInPandas(run, MADE).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+        kind = None
+        for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
+            if len(both.known) > MOST_CHUNKS:
+                both.forget()
+            found = both.chunks(part.column("text").to_pylist())
+            found = [c if len(c) and both.sizes[c, 0].min() >= 0 else c[:0] for c in found]
+            owner = np.repeat(np.arange(len(found)), list(map(len, found)))
+            document, a, b, links = both.pairs_of(owner, np.concatenate(found))
+            same = both.same[a] == b
+            holders += np.bincount(a[same], minlength=len(holders))
+            sizes = np.array([both.sizes[c].sum(0) for c in found])
+            shown = [";".join(map(both.shown.__getitem__, c.tolist())) for c in found]
+            kind = part.schema.field("doc_id").type
+            yield pa.RecordBatch.from_arrays([
+                part.column("row"), part.column("doc_id"), *map(pa.array, sizes.T), pa.array(shown, pa.string()),
+                *lists(document[same], len(found), a[same], links[same]), *lists(document[~same], len(found), a[~same], b[~same], links[~same])], names)
+        if kind is not None:
+            used = np.flatnonzero(holders)
+            none = np.empty(0, np.int64)
+            yield pa.RecordBatch.from_arrays([
+                pa.nulls(1, pa.int64()), pa.nulls(1, kind), *[pa.array([0], pa.int64())] * 4, pa.array([""]),
+                *lists(np.zeros(len(used)), 1, used, holders[used]), *lists(none, 1, none, none, none)], names)
+
+    schema = MADE.format(docs.schema["doc_id"].dataType.simpleString())
+    names = [field.split()[0] for field in schema.split(", ")]
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ def _extract_block(t: Tables, feature_type: str, start: int, end: int, min_cover
         rows = feat.numeric_binned_features(occ, ev, start, end, bin_size, feat.builtin_aggregates(bin_aggregates), **kw)
     elif feature_type == "occurring_binned":
         rows = feat.occurring_binned_features(occ, ev, start, end, bin_size, **kw)
+    elif feature_type == "numeric_time_series":
+        rows = _series_rows(feat.time_series_features(feat.time_series_extract(occ, ev, start, end, min_coverage, n)), start, end)
     else:
         raise ValueError(f"unknown feature type {feature_type!r}")
     if feature_type.endswith("_binned"):
@@ -46,6 +48,14 @@ def _extract_block(t: Tables, feature_type: str, start: int, end: int, min_cover
     return rows
 
 
+def _series_rows(series: DataFrame, start: int, end: int) -> DataFrame:
+    """Each reduction of a series as a feature of its own; null ones are left out."""
+    parts = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in ("slope", "first", "last", "mean", "count")])
+    return series.select(*KEY, F.lit(start).alias("window_start"), F.lit(end).alias("window_end"), F.col("series").alias("identity"),
+                         F.explode(parts).alias("p")).where("p.value is not null").select(
+        *KEY, "window_start", "window_end", "identity", F.concat("p.name", F.lit("__"), "identity").alias("feature"), "p.value")
+
+
 def block_rows(t: Tables, feature_type: str, start: int, end: int, min_coverage: float,
                numeric_aggregates=NUMERIC_AGGREGATES, bin_aggregates=("mean",), bin_size: int = 30) -> DataFrame:
     """Long rows ``KEY, feature, value`` of one block type and window, clipped by identity coverage.
@@ -114,9 +124,9 @@ def config_row(t: Tables, config_id: int) -> dict:
     return rows[0].asDict()
 
 
-def matrix_for_config(t: Tables, cfg: dict, labelled_only: bool = True) -> DataFrame:
+def matrix_for_config(t: Tables, cfg: dict, labelled_only: bool = True, bin_aggregates=("mean",)) -> DataFrame:
     """The training matrix of one configuration (unlabelled occurrences left out by default)."""
-    blocks = [(ft, block_rows(t, ft, s, e, thr)) for ft, s, e, thr in config_blocks(cfg)]
+    blocks = [(ft, block_rows(t, ft, s, e, thr, bin_aggregates=bin_aggregates)) for ft, s, e, thr in config_blocks(cfg)]
     rows = blocks[0][1].unionByName(blocks[1][1]).select(*KEY, "feature", "value")
     dense = [n for ft, r in blocks if is_dense(ft) for n in dense_catalog(r)]
     base = assemble_features(t.occurrences, rows, dense)

@@ -1,10 +1,10 @@
-"""Model explanations as Spark jobs: Kernel SHAP, LIME and the model's own weights.
+"""Model explanations as Spark jobs: Shapley values, LIME and the model's own weights.
 
 Both sampling explainers follow the same plan. Explained rows are exploded into
 synthetic rows (coalitions or perturbations) by equi-joins with small parameter tables
 whose size is fixed by the caller (number of coalitions, background rows, samples), the
 synthetic rows are scored by the fitted model with ``transform`` (a JVM model cannot run
-inside a Python worker), and one small regression per explained row is solved in
+inside a Python worker). LIME then solves one small regression per explained row in
 ``applyInPandas``; each group holds only that row's samples.
 """
 
@@ -14,8 +14,10 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,77 +50,52 @@ def selected_names(fitted: mdl.FittedModel) -> list[str]:
     return [names[i] for i in fitted.selected]
 
 
-def _coalitions(m: int, n: int, seed: int) -> np.ndarray:
-    """``n`` coalition masks over ``m`` inputs: sizes drawn from the Shapley kernel, in complement pairs."""
-    rng = np.random.default_rng(seed)
-    sizes = np.arange(1, m)
-    p = (m - 1) / (sizes * (m - sizes))
-    p = p / p.sum()
-    out = []
-    while len(out) < n:
-        s = rng.choice(sizes, p=p)
-        mask = np.zeros(m, dtype=bool)
-        mask[rng.choice(m, size=s, replace=False)] = True
-        out.append(mask)
-        if len(out) < n:
-            out.append(~mask)
-    return np.array(out)
-
-
-def _kernel_weight(m: int, s: int) -> float:
-    return (m - 1) / (math.comb(m, s) * s * (m - s)) if 0 < s < m else 1e6
-
-
-def kernel_shap(fitted: mdl.FittedModel, explained: DataFrame, background: DataFrame, n_coalitions: int = 100,
-                n_background: int = 10, seed: int = 0, ridge: float = 1e-3) -> DataFrame:
+def background_summary(x: DataFrame, n_centres: int, seed: int) -> list[tuple[float, list[float]]]:
+    """Mean rows of a few clusters with their shares of all rows, so that every row has its part in the background."""
+    rows = x.select(array_to_vector("x").alias("features"))
+    clusters = KMeans(k=n_centres, seed=seed, maxIter=10).fit(rows).transform(rows).groupBy("prediction").agg(
+        F.count(F.lit(1)).alias("n"), Summarizer.mean(F.col("features")).alias("mean")).orderBy("prediction").collect()
+    total = sum(r["n"] for r in clusters)
+    return [(r["n"] / total, r["mean"].toArray().tolist()) for r in clusters]
+
+
+def shapley_values(fitted: mdl.FittedModel, explained: DataFrame, background: DataFrame, n_coalitions: int = 100,
+                   n_centres: int = 3, seed: int = 0) -> DataFrame:
     """Shapley value estimates of each explained row, logit link, summing to logit(p) minus the base.
 
-    The base value is the mean logit over all of ``background``; coalitions replace the
-    absent inputs with values of a seeded sample of ``n_background`` background rows.
+    Inputs join a coalition one after the other, in random orders and their reverses; an input's value is the mean change when
+    it joins. That weights coalitions as Shapley values do, and is exact for models that are linear in the logit. Absent inputs
+    take the values of a summary of all background rows. The base value is the mean logit over these rows; what the
+    summary's own base differs from it is spread over the inputs by their size.
     """
     spark = explained.sparkSession
     names = selected_names(fitted)
     m = len(names)
-    bg_x = _selected_inputs(fitted, background)
-    base = float(_score_arrays(fitted, bg_x, "x").agg(F.avg(_logit(F.col("_p1")))).collect()[0][0])
-    sample = bg_x.withColumn("_h", F.xxhash64(F.lit(seed), *KEY)).orderBy("_h", *KEY).limit(n_background) \
-        .select(F.col("x").alias("bg")).collect()
-    bg_tab = spark.createDataFrame([(i, [float(v) for v in r["bg"]]) for i, r in enumerate(sample)], "b int, bg array<double>")
-    masks = _coalitions(m, n_coalitions, seed)
-    mask_tab = spark.createDataFrame([(c, [bool(v) for v in row]) for c, row in enumerate(masks)], "c int, mask array<boolean>")
-    ex = _selected_inputs(fitted, explained).select(*KEY, "x")
-    fx = _score_arrays(fitted, ex, "x").select(*KEY, _logit(F.col("_p1")).alias("fx"))
-    nb = len(sample)
-    syn = ex.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1)))) \
-        .join(F.broadcast(mask_tab), "c") \
-        .withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))) \
-        .join(F.broadcast(bg_tab), "b") \
-        .withColumn("z", F.transform("mask", lambda k, i: F.when(k, F.col("x")[i]).otherwise(F.col("bg")[i])))
-    ys = _score_arrays(fitted, syn.select(*KEY, "c", "z"), "z").groupBy(*KEY, "c") \
-        .agg(F.avg(_logit(F.col("_p1"))).alias("y"))
-    groups = ys.join(fx, KEY)
-    mask_np = masks.astype(float)
-    weights = np.array([_kernel_weight(m, int(s)) for s in masks.sum(axis=1)])
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("c")
-        z = mask_np[pdf["c"].to_numpy()]
-        w = weights[pdf["c"].to_numpy()]
-        target = float(pdf["fx"].iloc[0]) - base
-        y = pdf["y"].to_numpy() - base
-        # Constrained least squares: phi_last = target - sum(others).
-        a = z[:, :-1] - z[:, [-1]]
-        r = y - z[:, -1] * target
-        aw = a * w[:, None]
-        lhs = a.T @ aw + ridge * np.eye(m - 1)
-        phi = np.linalg.solve(lhs, aw.T @ r)
-        phi = np.append(phi, target - phi.sum())
-        return pd.DataFrame({"medical_record_number": pdf["medical_record_number"].iloc[0],
-                             "age_in_days": pdf["age_in_days"].iloc[0], "feature": names, "weight": phi,
-                             "base_value": base})
-
-    return groups.groupBy(*KEY).applyInPandas(
-        solve, "medical_record_number string, age_in_days int, feature string, weight double, base_value double")
+    held = _selected_inputs(fitted, background).select("x")
+    base = float(_score_arrays(fitted, held, "x").agg(F.avg(_logit(F.col("_p1")))).first()[0])
+    centres = spark.createDataFrame([(b, *c) for b, c in enumerate(background_summary(held, n_centres, seed))], "b int, share double, bg array<double>")
+    rng, orders = np.random.default_rng(seed), []
+    for _ in range(-(-n_coalitions // (2 * m))):
+        order = rng.permutation(m)
+        orders += [order, order[::-1]]
+    # One row for each order: the step at which each input joins, and who joins at each step.
+    order_table = spark.createDataFrame([(p, np.argsort(o).tolist(), [names[i] for i in o]) for p, o in enumerate(orders)],
+                                        "p int, joins array<int>, who array<string>")
+    x = _selected_inputs(fitted, explained).select(*KEY, "x")
+    made = x.withColumn("p", F.explode(F.array(*map(F.lit, range(len(orders)))))).join(F.broadcast(order_table.drop("who")), "p") \
+        .withColumn("b", F.explode(F.array(*map(F.lit, range(centres.count()))))).join(F.broadcast(centres), "b") \
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(m)))) \
+        .withColumn("z", F.transform("joins", lambda at, i: F.when(at < F.col("step"), F.get("x", i)).otherwise(F.get("bg", i))))
+    value = _score_arrays(fitted, made.select(*KEY, "p", "step", "share", "z"), "z").groupBy(*KEY, "p", "step").agg(
+        F.sum(F.col("share") * _logit(F.col("_p1"))).alias("y"))
+    change = F.col("y") - F.lag("y").over(Window.partitionBy(*KEY, "p").orderBy("step"))
+    steps = value.withColumn("change", change).where("step > 0").join(F.broadcast(order_table.drop("joins")), "p")
+    weights = steps.groupBy(*KEY, F.get("who", F.col("step") - 1).alias("feature")).agg(F.avg("change").alias("w"))
+    logits = _score_arrays(fitted, x, "x").select(*KEY, _logit(F.col("_p1")).alias("fx"))
+    own = Window.partitionBy(*KEY)
+    size, rest = F.sum(F.abs("w")).over(own), F.col("fx") - base - F.sum("w").over(own)
+    return weights.join(logits, KEY).select(
+        *KEY, "feature", (F.col("w") + rest * F.when(size > 0, F.abs("w") / size).otherwise(1 / m)).alias("weight"), F.lit(base).alias("base_value"))
 
 
 def lime(fitted: mdl.FittedModel, explained: DataFrame, training: DataFrame, n_samples: int = 200, seed: int = 0,

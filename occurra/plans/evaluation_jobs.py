@@ -57,7 +57,13 @@ def fold_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.cv_summary(_pred(spark, base_dir))
+    """One summary row per result, stored with the result table of its run."""
+    t = Tables(spark, base_dir)
+    summary = M.cv_summary(_pred(spark, base_dir))
+    path = work_path(spark, "result-summaries")
+    runs = t.raw("sweep_results").join(t.raw("sweep_configurations").select("config_id", "run_id"), "config_id")
+    summary.join(runs, "result_id", "left").write.partitionBy("run_id").parquet(path)
+    return spark.read.schema(summary.schema).parquet(path)
 
 
 def confidence_interval(spark: SparkSession, base_dir: str) -> DataFrame:

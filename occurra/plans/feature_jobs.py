@@ -196,7 +196,12 @@ def interval_feature_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_features(rows: DataFrame, pattern: str) -> DataFrame:
-    """Long feature rows whose name matches ``pattern`` anywhere (Java regex, case-sensitive)."""
+    """The features whose name matches ``pattern`` anywhere (Java regex, case-sensitive).
+
+    A matrix keeps all of its occurrences, without features where none matches; of long rows, those that match remain.
+    """
+    if "features" in rows.columns:
+        return rows.withColumn("features", F.map_filter("features", lambda name, _: F.rlike(name, F.lit(pattern))))
     return rows.where(F.col("feature").rlike(pattern))
 
 

@@ -43,8 +43,6 @@ def _extract_block(t: Tables, feature_type: str, start: int, end: int, min_cover
         rows = _series_rows(feat.time_series_features(feat.time_series_extract(occ, ev, start, end, min_coverage, n)), start, end)
     else:
         raise ValueError(f"unknown feature type {feature_type!r}")
-    if feature_type.endswith("_binned"):
-        rows = rows.withColumn("feature", interval_name("feature", "window_start", "window_end"))
     return rows
 
 
@@ -57,9 +55,11 @@ def _series_rows(series: DataFrame, start: int, end: int) -> DataFrame:
 
 
 def block_rows(t: Tables, feature_type: str, start: int, end: int, min_coverage: float,
-               numeric_aggregates=NUMERIC_AGGREGATES, bin_aggregates=("mean",), bin_size: int = 30) -> DataFrame:
+               numeric_aggregates=NUMERIC_AGGREGATES, bin_aggregates=("mean",), bin_size: int = 30, name_bins: bool = True) -> DataFrame:
     """Long rows ``KEY, feature, value`` of one block type and window, clipped by identity coverage.
 
+    With ``name_bins``, each bin of a feature gets a name of its own, as a matrix needs.
+
     Blocks are extracted once per session at the extraction threshold and persisted; a
     stricter threshold re-clips the stored rows instead of extracting again, which is what
     lets a sweep over thresholds share one extraction per window.
@@ -77,6 +77,8 @@ def block_rows(t: Tables, feature_type: str, start: int, end: int, min_coverage:
         kept = cov.where(F.col("_n") / F.lit(float(t.n_cohort)) >= F.lit(float(min_coverage)))
         rows = rows.join(kept.select("window_start", "window_end", "identity"),
                          ["window_start", "window_end", "identity"], "left_semi")
+    if name_bins and feature_type.endswith("_binned"):
+        rows = rows.withColumn("feature", interval_name("feature", "window_start", "window_end"))
     return rows.select(*KEY, "window_start", "window_end", "feature", "value")
 
 

@@ -25,7 +25,11 @@ def _matrix(t: Tables, config_id: int = CONFIG_ID) -> DataFrame:
 
 
 def training_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mx.training_matrix(Tables(spark, base_dir), CONFIG_ID)
+    """The labelled matrix of one configuration, from the snapshot that is taken before any transform of a caller's."""
+    made = mx.training_matrix(Tables(spark, base_dir), CONFIG_ID)
+    path = work_path(spark, "training-matrix")
+    made.write.parquet(path)
+    return spark.read.schema(made.schema).parquet(path)
 
 
 def merge_to_base(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,88 +24,10 @@ from . import training as tr
 from .context import Tables
 from .model_jobs import CONFIG_ID, STORED_RESULT, SPLIT_SEED
 
-CV_ALGORITHMS = ["logistic_regression", "random_forest", "gradient_boosting", "baseline"]
-
-
 def _matrix(t: Tables, config_id: int = CONFIG_ID, labelled_only: bool = True) -> DataFrame:
     return mx.training_matrix(t, config_id, labelled_only).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-fold CV of three classifiers and the baseline on configuration 3; stored and summarised."""
-    t = Tables(spark, base_dir)
-    pred = tr.cross_validate(_matrix(t), CV_ALGORITHMS, ("none",), 5, SPLIT_SEED)
-    root = work_path(spark, "cross-validation")
-    pred.write.mode("overwrite").partitionBy("algorithm").parquet(f"{root}/predictions")
-    back = spark.read.parquet(f"{root}/predictions")
-    tr.summarize_by(back, ["algorithm", "sampler"]).write.mode("overwrite").parquet(f"{root}/summary")
-    return back.select("algorithm", "fold", *KEY, "y_true", "y_prob", "y_pred")
-
-
-SWEEP_TARGETS = ["adverse_event", "readmit_30d"]
-SWEEP_THRESHOLDS = [0.01, 0.05, 0.1]
-SWEEP_WINDOWS = [(-90, -1), (-180, -1), (-360, -1)]
-
-
-def sweep_grid() -> list[dict]:
-    grid, cid = [], 0
-    for target in SWEEP_TARGETS:
-        for thr in SWEEP_THRESHOLDS:
-            for s, e in SWEEP_WINDOWS:
-                cid += 1
-                grid.append({"config_id": cid, "target": target, "threshold_numeric": thr, "window_start_numeric": s,
-                             "window_end_numeric": e, "feature_type_numeric": "numeric",
-                             "threshold_occurring": thr, "window_start_occurring": s, "window_end_occurring": e,
-                             "feature_type_occurring": "occurring"})
-    return grid
-
-
-def run_sweep(t: Tables, root: str, grid: list[dict], algorithms=CV_ALGORITHMS, samplers=("none",),
-              run_id: str = "sweep-1", rfe_step: int | None = tr.RFE_STEP) -> DataFrame:
-    """Cross-validate every configuration; resumable: configurations with stored results are skipped.
-
-    The run record gets its start time before any fit and its end time after the last. Each
-    configuration is recorded before it is trained; its predictions and summaries are
-    written when it finishes, so a restarted sweep redoes only unfinished configurations.
-    """
-    spark = t.spark
-    start = store.now()
-    store.record_run(spark, f"{root}/runs", run_id, "training", "training sweep", "1", start, None)
-    done = set()
-    try:
-        done = {r[0] for r in spark.read.parquet(f"{root}/results").select("config_id").distinct().collect()}
-    except Exception:
-        done = set()
-    for cfg in grid:
-        if cfg["config_id"] in done:
-            continue
-        spark.createDataFrame([tuple(cfg.values())], list(cfg.keys())).withColumn("run_id", F.lit(run_id)) \
-            .write.mode("append").parquet(f"{root}/configurations")
-        m = mx.matrix_for_config(t, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-        pred = tr.cross_validate(m, algorithms, samplers, 5, SPLIT_SEED, rfe_step=rfe_step)
-        pred = pred.withColumn("config_id", F.lit(cfg["config_id"]))
-        ppath = f"{root}/predictions/config_id={cfg['config_id']}"
-        pred.drop("config_id").write.mode("overwrite").parquet(ppath)
-        back = spark.read.parquet(ppath)
-        s = tr.summarize_by(back, ["algorithm", "sampler"]).withColumn("config_id", F.lit(cfg["config_id"]))
-        s.write.mode("append").parquet(f"{root}/results")
-        m.unpersist()
-    store.record_run(spark, f"{root}/runs", run_id, "training", "training sweep", "1", start, store.now())
-    return spark.read.parquet(f"{root}/results")
-
-
-def training_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Grid of targets, thresholds and windows, each cross-validated; one row per configuration and algorithm."""
-    t = Tables(spark, base_dir)
-    root = work_path(spark, "training-sweep")
-    grid = sweep_grid()
-    results = run_sweep(t, root, grid)
-    cfg = spark.createDataFrame([(c["config_id"], c["target"], c["threshold_numeric"], c["window_start_numeric"])
-                                 for c in grid], "config_id long, target string, threshold double, window_start int")
-    return results.join(cfg, "config_id").select(
-        "target", "threshold", "window_start", "algorithm", "sampler", "n_folds", "auc_roc_mean", "num_test_rows_mean")
-
-
 def _holdout(t: Tables):
     m = splits.holdout_split(_matrix(t), 0.2, SPLIT_SEED, by_patient=True)
     return m.where(~F.col("is_test")).drop("is_test"), m.where(F.col("is_test")).drop("is_test")
@@ -125,15 +47,6 @@ def rfe(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(names[i], int(rounds[i])) for i in kept], "feature string, rounds int")
 
 
-def rfe_cv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cross-validated AUROC per feature count (step 50); the best count is chosen, ties to fewer."""
-    t = Tables(spark, base_dir)
-    curve = tr.elimination_curve(_matrix(t), "logistic_regression", tr.RFE_STEP, 5, SPLIT_SEED)
-    best = curve.orderBy(F.col("mean_auc_roc").desc_nulls_last(), F.col("n_features").asc()).first()
-    return curve.select(F.col("n_features").cast("int").alias("n_features"), "mean_auc_roc",
-                        (F.col("n_features") == F.lit(best["n_features"])).alias("chosen"))
-
-
 def _stored_result(t: Tables, result_id: int = STORED_RESULT) -> dict:
     r = t.raw("sweep_results").where(F.col("result_id") == result_id).collect()[0].asDict()
     return r
@@ -296,10 +209,10 @@ def _explained_predictor(spark: SparkSession, base_dir: str):
 
 
 def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kernel SHAP (logit link, 100 coalitions) of the refitted predictor's held-out rows."""
+    """Shapley values (logit link) of the refitted predictor's held-out rows."""
     from ..operators import explain as E
     fitted, train, test = _explained_predictor(spark, base_dir)
-    return E.kernel_shap(fitted, test, train, n_coalitions=100)
+    return E.shapley_values(fitted, test, train, n_coalitions=100)
 
 
 def lime_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,7 +227,7 @@ def _global_explanation(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted, train, test = _explained_predictor(spark, base_dir)
     own = spark.createDataFrame(E.model_weights(fitted), "feature string, weight double") \
         .select(F.lit("model").alias("explainer"), "feature", "weight")
-    return E.global_weights(E.kernel_shap(fitted, test, train), "shap") \
+    return E.global_weights(E.shapley_values(fitted, test, train), "shap") \
         .unionByName(E.global_weights(E.lime(fitted, test, train), "lime")).unionByName(own)
 
 

@@ -14,10 +14,13 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 from tokenizers import Tokenizer
 
 END = 0x1000
+#: Characters of texts whose new words are encoded in one go.
+TOGETHER = 1 << 22
 NOT_SPACE_TO_PYTHON_ONLY = re.compile("[\x1c-\x1f]")
 WORD = re.compile(r"[^\s]+|[\x1c-\x1f]+")
 SPACES = re.compile("[^\t-\r\x20\x85\xa0  -     　]+")
@@ -36,20 +39,26 @@ def split_words(text: str) -> list[str]:
 class WordCache:
     """What `make` returns for words, kept for later texts until `most` words are known."""
 
-    def __init__(self, make: Callable[[list[str]], Iterable], most: int = 300_000):
+    def __init__(self, make: Callable[[list[str]], Iterable], most: int = 800_000):
         self.make, self.most, self.known = make, most, {}
 
     def of(self, texts: Iterable[str]) -> Iterator[list]:
-        """For each text, what was made of its words, in order."""
-        for text in texts:
-            words = split_words(text)
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) > self.most:
+        """For each text, what was made of its words, in order. New words of many texts are made together."""
+        waiting, size = [], 0
+        for text in chain(texts, [None]):
+            if text is not None:
+                waiting.append(split_words(text))
+                size += len(text)
+            if waiting and (text is None or size > TOGETHER):
+                new = set(chain.from_iterable(waiting)).difference(self.known)
+                if len(self.known) + len(new) > self.most:
                     self.known.clear()
-                    new = list(set(words))
-                self.known.update(zip(new, self.make(new)))
-            yield list(map(self.known.__getitem__, words))
+                    new = set(chain.from_iterable(waiting))
+                words = list(new)
+                self.known.update(zip(words, self.make(words)))
+                for own in waiting:
+                    yield list(map(self.known.__getitem__, own))
+                waiting, size = [], 0
 
 
 class WordAutomaton:

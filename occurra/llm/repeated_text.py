@@ -102,12 +102,13 @@ def windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(spans, "doc_id").mapInPandas(run, "window long, doc_id long, at long")
 
 
-def first_places(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per key its first row in the order of documents and places, and the number of rows.
+def first_places(rows: DataFrame, *keys: str, least: int = 1) -> DataFrame:
+    """Per key with at least so many rows the first one in the order of documents and places, and the number of rows.
 
     It is stored so that joins with it shuffle both sides by themselves, which lets Spark split very frequent keys.
     """
-    return stored(rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")), "firsts")
+    return stored(rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where(
+        F.col("n") >= least), "firsts")
 
 
 def later(rows: DataFrame, firsts: DataFrame, *keys: str) -> DataFrame:
@@ -123,7 +124,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     firsts = first_places(found, "anchor", "region")
     unlike = stored(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     single = stored(windows(docs, firsts.join(unlike, "anchor").select("first.*")), "windows")
-    repeats = later(found, firsts, "anchor", "region").union(later(single, first_places(single, "window"), "window"))
+    repeats = later(found, firsts, "anchor", "region").union(later(single, first_places(single, "window", least=2), "window"))
     return repeats.groupBy("doc_id").agg(F.collect_list("at").alias("spans"))
 
 

@@ -13,6 +13,8 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from math import gcd
 
 import numpy as np
 import pandas as pd
@@ -54,41 +56,43 @@ def cut_documents(docs: DataFrame, path: str, capacity: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, PIECE_TYPE)
 
 
-def best_filling(room: int, sizes: list[int], count: dict[int, int], nodes: int) -> list[tuple[int, int]]:
-    """(length, copies) pairs that fill the room with the least waste found; larger lengths dominate smaller ones.
+def best_filling(room: int, sizes: list[int], count: dict[int, int]) -> list[tuple[int, int]]:
+    """(length, copies) pairs that fill the room with the least waste possible, larger lengths first.
 
-    A branch ends when everything that still fits can't beat the best filling so far. `nodes` bounds the search; the
-    first branch is plain best fit, so there is always a filling to return.
+    The waste is at least what the common divisor of all lengths leaves, and a branch ends when everything that still fits
+    can't beat the best filling so far. A room that was searched with the same lengths before isn't searched again.
     """
+    total = list(accumulate(size * count[size] for size in sizes))
+    least, seen = room % gcd(*sizes) if sizes else room, set()
     best: list = [room + 1, []]
-    left = nodes
 
     def branch(room: int, below: int, chosen: list[tuple[int, int]]) -> None:
-        nonlocal left
         if room < best[0]:
-            best[:] = [room, list(chosen)]
+            best[:] = [room, chosen]
         k = bisect_right(sizes, room, 0, below) - 1
-        while k >= 0 and best[0] and left:
-            left -= 1
+        if (room, k) in seen:
+            return
+        seen.add((room, k))
+        while k >= 0 and best[0] > least and room - total[k] < best[0]:
             size = sizes[k]
-            copies = min(count[size], room // size)
-            if k == 0 and room - copies * size >= best[0]:
-                return
-            branch(room - copies * size, k, [*chosen, (size, copies)])
+            for copies in range(min(count[size], room // size), 0, -1):
+                branch(room - copies * size, k, [*chosen, (size, copies)])
+                if best[0] == least:
+                    return
             k -= 1
 
     branch(room, len(sizes), [])
     return best[1]
 
 
-def plan_bins(histogram: dict[int, int], capacity: int, nodes: int = 3000) -> pd.DataFrame:
+def plan_bins(histogram: dict[int, int], capacity: int) -> pd.DataFrame:
     """Places for every rank of every length: (length, first rank, first sequence, copies per sequence, offset)."""
     count, used = dict(histogram), dict.fromkeys(histogram, 0)
     sizes, rows, sequence = sorted(count), [], 0
     while sizes:
         largest = sizes[-1]
         count[largest] -= 1
-        filling = dict(best_filling(capacity - largest, sizes if count[largest] else sizes[:-1], count, nodes))
+        filling = dict(best_filling(capacity - largest, sizes if count[largest] else sizes[:-1], count))
         count[largest] += 1
         filling[largest] = filling.get(largest, 0) + 1
         times = min(count[s] // n for s, n in filling.items())

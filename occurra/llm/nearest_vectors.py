@@ -2,7 +2,8 @@
 
 Vectors are scaled to unit length and turned by pseudo-random rotations, which are sign flips and fast Hadamard
 transforms. The largest coordinate and its sign name a vector's bucket. Each query probes the buckets of its largest signed
-coordinates, and inner products on the original vectors rank what it finds. Buckets are cut into blocks of bounded size.
+coordinates, and inner products on the original vectors rank what it finds. A query that finds too few vectors there visits
+all other buckets too. Buckets are cut into blocks of bounded size.
 Null and zero vectors, those with null or non-finite components and those of another length than most take no part.
 """
 
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .corpus import read_table
+from .corpus import read_table, stored
 
 BLOCK_ROWS = 20_000
 
@@ -49,19 +50,16 @@ def bucketed(vectors: DataFrame, probes: int) -> DataFrame:
     return vectors.mapInPandas(run, "id long, v array<double>, buckets array<int>")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 88) -> DataFrame:
-    """For each query (id, v) its k nearest other vectors (id, v): query_id, rank from 1, vec_id, score.
-
-    `probes` is the number of buckets that a query visits, of two for each dimension; all of them make the search exact.
-    """
+def search(vectors: DataFrame, queries: DataFrame, k: int, probes: int, skip: int = 0) -> DataFrame:
+    """(query_id, vec_id, score): the k best of each visited block of each query's nearest buckets but the first `skip`."""
     counts = vectors.agg(F.count("*")).first()[0], queries.agg(F.count("*")).first()[0]
     blocks, parts = (1 + n // BLOCK_ROWS for n in counts)
     base = bucketed(vectors, 1).select(
         F.col("buckets")[0].alias("bucket"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "v",
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     asked = bucketed(queries, probes).select(
-        F.explode("buckets").alias("bucket"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"), "id", "v").withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+        F.explode(F.slice("buckets", skip + 1, probes)).alias("bucket"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
+        "id", "v").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def rank(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -80,11 +78,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 8
         return out[out["score"] > -np.inf]
 
     keys = ["bucket", "block", "part"]
-    found = asked.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInPandas(
+    return asked.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInPandas(
         lambda q, b: rank(b, q), "query_id long, vec_id long, score double")
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 88) -> DataFrame:
+    """For each query (id, v) its k nearest other vectors (id, v), or all if there are fewer: query_id, rank from 1, vec_id, score.
+
+    `probes` is the number of buckets that a query visits, of two for each dimension; all of them make the search exact.
+    """
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = stored(best(search(vectors, queries, k, probes)), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = stored(queries.join(full, "id", "left_anti"), "queries")
+    if short.isEmpty():
+        return found
+    return best(found.drop("rank").union(search(vectors, short, k, 1 << 30, probes)))
 
 
 def usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:

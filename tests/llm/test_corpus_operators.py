@@ -73,7 +73,25 @@ def test_packing_is_gapless_and_tight(docs, ids):
     assert max(ends.values()) <= 256 and len(ends) <= -(-total // 256) + 1
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+def test_packing_finds_the_fewest_sequences():
+    for lengths, fewest in (({1048: 30, 400: 30, 300: 60}, 30), ({1024: 7, 1000: 7, 24: 7}, 7), ({6: 500, 9: 500, 2046: 3}, 7), ({}, 0)):
+        plan = packing.plan_bins(lengths, 2048)
+        ends = plan.groupby("length")["rank"].shift(-1).fillna(plan["length"].map(lengths))
+        assert (plan["sequence"] + (ends - plan["rank"]) / plan["copies"]).max() == fewest or not lengths
+
+
+@pytest.fixture(scope="module")
+def edited():
+    """Made-up copies of one text with few to many changed words, so that similarities lie on both sides of the limit."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    return {i: " ".join(rng.choice("abcdef") * 3 if rng.random() < i % 12 / 150 else w for w in base) for i in range(90)}
+
+
+@pytest.mark.parametrize("name", ["texts", "edited"])
+def test_near_duplicates_equal_all_pairs(spark, request, name):
+    texts = request.getfixturevalue(name)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     sets = {i: set(near_duplicates.shingle_set(t or "", 4).tolist()) for i, t in texts.items()}
     group = {i: i for i in texts}
     for a, b in combinations(texts, 2):
@@ -142,6 +160,17 @@ def test_nearest_vectors(spark):
     assert len(some & want) >= 0.9 * len(want)
 
 
+def test_nearest_vectors_completes_short_queries(spark):
+    rng = np.random.default_rng(4)
+    for n, turn in ((15, 1), (200, -1)):  # few vectors, and queries that point away from all others
+        x = rng.normal(size=(n, 16)) * 0.1 + 1
+        x[::20] *= turn
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+        found = nearest_vectors.nearest(vectors, vectors.where("id % 20 = 0"), 20, probes=4).toPandas()
+        assert (found.groupby("query_id").size() == min(20, n - 1)).all() and found["query_id"].nunique() == -(-n // 20)
+        assert not found.duplicated(["query_id", "vec_id"]).any()
+
+
 def test_licenses(spark):
     made = [(1, "x " * 40 + "Released under the MIT License. " + "y " * 30), (2, "released under the license of MIT"), (3, None),
             (4, ""), (5, "This work is licensed under the GNU General Public License, version 2.")]

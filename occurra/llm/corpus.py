@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import work_path
 
 WORD = re.compile(r"[^ \t-\r]+")
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -19,10 +20,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame once to the shared folder and read it back, so that lost executors cost no recomputation."""
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a frame once to the shared folder and read it back, so that lost executors cost no recomputation.
+
+    Nothing needs the shuffle files of the write once the table stands, so Spark is told to remove them then.
+    """
+    spark = df.sparkSession
+    path, before = work_path(spark, name), spark.conf.get(RELEASE_SHUFFLES, "false")
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 25) -> Iterator[pa.RecordBatch]:

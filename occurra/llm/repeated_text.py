@@ -125,7 +125,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     unlike = stored(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     single = stored(windows(docs, firsts.join(unlike, "anchor").select("first.*")), "windows")
     repeats = later(found, firsts, "anchor", "region").union(later(single, first_places(single, "window", least=2), "window"))
-    return repeats.groupBy("doc_id").agg(F.collect_list("at").alias("spans"))
+    return stored(repeats.groupBy("doc_id").agg(F.collect_list("at").alias("spans")), "repeats")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ Input rows are ``(*groups, y_true, y_pred, y_prob)``; the default grouping is
 Order-dependent metrics (ROC, PR) need cumulative counts by descending score inside a
 group, and one fold of a large model is too big for one task. They therefore first
 collapse rows to one per distinct score (a partial aggregate), then take prefix sums in
-two levels: over fixed score buckets per group (at most ``SCORE_BUCKETS`` rows per group),
-then inside each bucket. No window ever spans a whole group of raw rows.
+two levels: over score ranges that hold about equally many distinct scores of their group
+(``SCORE_RANGES`` rows per group), then inside each range. No window ever spans a whole group
+of raw rows, however unevenly a rare outcome spreads its scores.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ..functions.columns import ratio_or_zero, safe_ratio
 from ..functions.stats import student_t_quantile
 
 GROUPS = ["result_id", "fold"]
-SCORE_BUCKETS = 4096
+SCORE_RANGES = 64
 METRICS = ["auc_roc", "auc_prc", "f1", "accuracy", "precision", "recall", "average_precision",
            "specificity", "sensitivity", "ppv", "npv"]
 STATISTICS = ["num_test_rows", "num_train_rows", "incidence_rate_test", "incidence_rate_train"]
@@ -63,7 +64,7 @@ def diagnostic_metrics(pred: DataFrame, groups=GROUPS) -> DataFrame:
     return diagnostic_from_counts(confusion_counts(pred, groups), groups)
 
 
-def score_points(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob", buckets: int = SCORE_BUCKETS) -> DataFrame:
+def score_points(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob", ranges: int = SCORE_RANGES) -> DataFrame:
     """One row per group and distinct score, highest first, with cumulative counts.
 
     Columns: ``score, pos, cnt`` (rows at the score), ``tp`` and ``pp`` (positives and rows
@@ -73,8 +74,8 @@ def score_points(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob", buckets
         F.sum(F.when(F.col(y) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(y) == 0, 1).otherwise(0)).cast("long").alias("neg"),
         F.count(F.lit(1)).alias("cnt"))
-    bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    dist = dist.withColumn("_b", bucket)
+    cuts = dist.groupBy(*groups).agg(F.percentile_approx("score", [i / ranges for i in range(1, ranges)]).alias("_cuts"))
+    dist = dist.join(cuts, list(groups)).withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("score")))).drop("_cuts")
     tot = dist.groupBy(*groups, "_b").agg(F.sum("pos").alias("_bp"), F.sum("cnt").alias("_bc"),
                                           F.count(F.lit(1)).alias("_bs"))
     wb = Window.partitionBy(*groups).orderBy(F.col("_b").desc()).rowsBetween(_UNB, -1)
@@ -94,48 +95,53 @@ def score_points(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob", buckets
                       F.col("P").cast("long").alias("P"), (F.col("_n") - F.col("P")).cast("long").alias("N"))
 
 
-def auc_roc(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob") -> DataFrame:
-    """Share of (positive, negative) pairs ranked correctly, ties counting one half."""
-    pts = score_points(pred, groups, y, s)
-    g = pts.groupBy(*groups).agg(
-        F.sum(F.col("neg") * ((F.col("tp") - F.col("pos")) + 0.5 * F.col("pos"))).alias("_num"),
-        F.first("P").alias("P"), F.first("N").alias("N"))
-    return g.select(*groups, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                    F.col("_num") / (F.col("P").cast("double") * F.col("N"))).alias("auc_roc"))
-
-
 def _with_previous(pts: DataFrame) -> DataFrame:
-    """Recall and precision at each point and at the point before it (the anchor for step 1)."""
+    """Recall and precision at each point and at the point before it (the anchor for step 1); null without positives."""
+    positives = F.nullif("P", F.lit(0))
     tp_prev = F.col("tp") - F.col("pos")
     pp_prev = F.col("pp") - F.col("cnt")
-    return pts.where(F.col("P") > 0).select(
-        "*", (F.col("tp") / F.col("P")).alias("recall"), (F.col("tp") / F.col("pp")).alias("precision"),
-        (tp_prev / F.col("P")).alias("recall_prev"),
+    return pts.select(
+        "*", (F.col("tp") / positives).alias("recall"), (F.col("tp") / F.col("pp")).alias("precision"),
+        (tp_prev / positives).alias("recall_prev"),
         F.when(pp_prev == 0, F.lit(1.0)).otherwise(tp_prev / pp_prev).alias("precision_prev"),
         (tp_prev < F.col("P")).alias("_on_curve"))
 
 
-def pr_curve(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob") -> DataFrame:
-    """Precision and recall at each distinct score down to the first of full recall, plus the anchor."""
-    pts = _with_previous(score_points(pred, groups, y, s)).where("_on_curve")
-    anchors = pts.select(*groups).distinct().select(
-        *groups, F.lit(0).alias("step"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("recall"), F.lit(1.0).alias("precision"))
-    return pts.select(*groups, "step", F.col("score").alias("threshold"), "recall", "precision").unionByName(anchors)
+def ranking_metrics(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob") -> DataFrame:
+    """``auc_roc, auc_prc, average_precision`` of each group from one pass over its scores; null where undefined.
+
+    AUROC is the share of (positive, negative) pairs ranked correctly, ties counting one half. The area under the
+    precision-recall curve runs by trapezoids from the anchor (recall 0, precision 1); average precision by steps.
+    """
+    gain = F.col("recall") - F.col("recall_prev")
+    g = _with_previous(score_points(pred, groups, y, s)).groupBy(*groups).agg(
+        F.sum(F.col("neg") * ((F.col("tp") - F.col("pos")) + 0.5 * F.col("pos"))).alias("_ranked"),
+        F.sum(F.when(F.col("_on_curve"), gain * (F.col("precision") + F.col("precision_prev")) / 2)).alias("auc_prc"),
+        F.sum(F.when(F.col("_on_curve"), gain * F.col("precision"))).alias("average_precision"),
+        F.first("P").alias("P"), F.first("N").alias("N"))
+    return g.select(*groups, safe_ratio(F.col("_ranked"), F.col("P").cast("double") * F.col("N")).alias("auc_roc"),
+                    "auc_prc", "average_precision")
+
+
+def auc_roc(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob") -> DataFrame:
+    return ranking_metrics(pred, groups, y, s).select(*groups, "auc_roc")
 
 
 def auc_prc(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob") -> DataFrame:
-    """Trapezoid area under the PR curve from the anchor (recall 0, precision 1)."""
-    pts = _with_previous(score_points(pred, groups, y, s)).where("_on_curve")
-    area = (F.col("recall") - F.col("recall_prev")) * (F.col("precision") + F.col("precision_prev")) / 2
-    return pts.groupBy(*groups).agg(F.sum(area).alias("auc_prc"))
+    return ranking_metrics(pred, groups, y, s).select(*groups, "auc_prc")
 
 
 def average_precision(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob") -> DataFrame:
-    """Step-wise area: recall gain times precision at each point."""
+    return ranking_metrics(pred, groups, y, s).select(*groups, "average_precision")
+
+
+def pr_curve(pred: DataFrame, groups=GROUPS, y="y_true", s="y_prob") -> DataFrame:
+    """Precision and recall at each distinct score down to the first of full recall, plus the anchor."""
     pts = _with_previous(score_points(pred, groups, y, s)).where("_on_curve")
-    return pts.groupBy(*groups).agg(F.sum((F.col("recall") - F.col("recall_prev")) * F.col("precision"))
-                                    .alias("average_precision"))
+    anchors = pts.select(*groups).distinct().select(
+        *groups, F.lit(0).alias("step"), F.lit(None).cast("double").alias("threshold"),
+        F.lit(0.0).alias("recall"), F.lit(1.0).alias("precision"))
+    return pts.select(*groups, "step", F.col("score").alias("threshold"), "recall", "precision").unionByName(anchors)
 
 
 def fold_statistics(pred: DataFrame, result="result_id", fold="fold", y="y_true") -> DataFrame:
@@ -153,10 +159,8 @@ def fold_statistics(pred: DataFrame, result="result_id", fold="fold", y="y_true"
 def fold_metrics(pred: DataFrame, groups=GROUPS) -> DataFrame:
     """All eleven per-fold metrics in one row per group."""
     cc = confusion_counts(pred, groups)
-    out = classification_from_counts(cc, groups).join(diagnostic_from_counts(cc, groups), list(groups))
-    for df in (auc_roc(pred, groups), auc_prc(pred, groups), average_precision(pred, groups)):
-        out = out.join(df, list(groups), "left")
-    return out
+    return classification_from_counts(cc, groups).join(diagnostic_from_counts(cc, groups), list(groups)) \
+        .join(ranking_metrics(pred, groups), list(groups), "left")
 
 
 def cv_summary(pred: DataFrame, result="result_id", fold="fold") -> DataFrame:

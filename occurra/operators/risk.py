@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,14 +48,41 @@ def rank_risk_changes(changes: DataFrame, prefix: str, top_n: int) -> DataFrame:
         .select("rank", "code", "n_with", "positives_with", "trait_incidence_rate", "change")
 
 
+def exact_quantiles(scores: DataFrame, col: str, probs, ranges: int = 1000) -> list[float]:
+    """Quantiles at positions ``p * (n - 1)`` by linear interpolation, without one task reading all scores.
+
+    Rows are counted by distinct score, and these counts by score range; only ranges that hold a wanted position are
+    sorted, each by itself. Nulls are left out; without any score the list is empty.
+    """
+    counts = scores.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    cuts = counts.agg(F.percentile_approx("value", [i / ranges for i in range(1, ranges)])).first()[0]
+    if not cuts:
+        return []
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)} or {0.0}), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="value", outputCol="range", handleInvalid="keep").transform(counts)
+    sizes = {r["range"]: r["n"] for r in ranged.groupBy("range").agg(F.sum("n").alias("n")).collect()}
+    places = [p * (sum(sizes.values()) - 1) for p in probs]
+    wanted, before = [], 0
+    for r in sorted(sizes):
+        wanted += [(r, k - before, k) for k in {f(x) for x in places for f in (math.floor, math.ceil)} if before <= k < before + sizes[r]]
+        before += sizes[r]
+    # At most two positions for each quantile.
+    positions = F.broadcast(scores.sparkSession.createDataFrame(wanted, "range double, place long, position long"))
+    end = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    found = ranged.join(positions.select("range").distinct(), "range", "left_semi").withColumn("end", end).join(positions, "range") \
+        .where((F.col("place") < F.col("end")) & (F.col("place") >= F.col("end") - F.col("n")))
+    at = {r["position"]: r["value"] for r in found.select("position", "value").collect()}
+    low_high = [(x, at[math.floor(x)], at[math.ceil(x)]) for x in places]
+    return [a if a == b else (math.ceil(x) - x) * a + (x - math.floor(x)) * b for x, a, b in low_high]
+
+
 def quantile_limits(scores: DataFrame, col: str = "risk", probs=(0.2, 0.4, 0.6, 0.8),
                     approximate: bool = False, accuracy: int = 10000) -> list[float]:
-    """Quantile limits: exact interpolated ``percentile`` or the ``percentile_approx`` sketch."""
+    """Quantile limits: exact and interpolated, or from the ``percentile_approx`` sketch."""
     if approximate:
         row = scores.agg(F.percentile_approx(col, list(probs), accuracy).alias("q")).collect()[0]
         return [float(x) for x in row["q"]]
-    row = scores.agg(F.percentile(col, list(probs)).alias("q")).collect()[0]
-    return [float(x) for x in row["q"]]
+    return exact_quantiles(scores, col, probs)
 
 
 def assign_risk_groups(scores: DataFrame, limits: list[float], col: str = "risk") -> DataFrame:

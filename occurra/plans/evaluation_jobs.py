@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import experiments as X
+from ..operators import fairness
 from ..operators import metrics as M
 from ..session import work_path
 from ..sources import store
@@ -36,20 +37,12 @@ def pr_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.pr_curve(_pred(spark, base_dir))
 
 
-def _with_all_folds(pred: DataFrame, metric_df: DataFrame, name: str) -> DataFrame:
-    """Every (result, fold) of the input, NULL where the metric is undefined."""
-    return pred.select("result_id", "fold").distinct().join(metric_df, ["result_id", "fold"], "left") \
-        .select("result_id", "fold", name)
-
-
 def auc_prc(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _pred(spark, base_dir)
-    return _with_all_folds(p, M.auc_prc(p), "auc_prc")
+    return M.auc_prc(_pred(spark, base_dir))
 
 
 def average_precision(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = _pred(spark, base_dir)
-    return _with_all_folds(p, M.average_precision(p), "average_precision")
+    return M.average_precision(_pred(spark, base_dir))
 
 
 def fold_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +56,7 @@ def cv_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_path(spark, "result-summaries")
     runs = t.raw("sweep_results").join(t.raw("sweep_configurations").select("config_id", "run_id"), "config_id")
     summary.join(runs, "result_id", "left").write.partitionBy("run_id").parquet(path)
-    return spark.read.schema(summary.schema).parquet(path)
+    return spark.read.schema(summary.schema).parquet(path).select(*summary.columns)
 
 
 def confidence_interval(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,3 +199,14 @@ def results_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     back = store.read_run_table(spark, path, "results")
     return back.select("result_id", F.col("run_id").cast("long").alias("run_id"), "config_id", "algorithm",
                        "sampler", *cols)
+
+
+def subgroup_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every sweep result predicts equally well for patients of each gender, race and age group."""
+    return fairness.subgroup_performance(_pred(spark, base_dir), Tables(spark, base_dir).raw("demographics"))
+
+
+def model_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which results of a sweep are worse than its best one by more than chance."""
+    t = Tables(spark, base_dir)
+    return fairness.model_significance(_pred(spark, base_dir), t.raw("sweep_results"), t.raw("sweep_configurations"))

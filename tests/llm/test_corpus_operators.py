@@ -124,6 +124,19 @@ def test_quality_counts():
     assert quality_rules.repeated_lines("x\n\n x\nx\n \nx") == 2
 
 
+def test_fertility_rejects_junk_among_prose(spark):
+    """Made-up prose, with made-up part lists that no fixed limit rejects."""
+    rng = random.Random(8)
+    words = ("the river keeps moving while people along its banks repair their boats and talk about weather prices school music "
+             "travel gardens history bread winter letters friends work evening bridges markets stories children teachers").split()
+    texts = {i: " ".join(rng.choices(words, k=rng.randint(150, 220))) for i in range(80)}
+    junk = {100 + i: " ".join(f"{rng.choice('AB')}{rng.randint(10, 99)}-{rng.choice('xy')} part" for _ in range(35)) for i in range(4)}
+    table = spark.createDataFrame([*texts.items(), *junk.items(), *((200 + i, texts[0]) for i in range(300))], "doc_id long, text string")
+    found = rows(quality_rules.score_documents(table, tokenizer_file("piece_bpe_32k.model")))
+    assert len(found) == 384 and not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if not r.kept} == set(junk)
+
+
 def test_quality_verdicts(docs, texts):
     found = rows(quality_rules.score_documents(docs, tokenizer_file("piece_bpe_32k.model")))
     assert set(found) == set(texts)

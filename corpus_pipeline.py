@@ -56,7 +56,8 @@ def with_text(docs: DataFrame, rows: DataFrame, number: str, results: DataFrame,
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows, number = numbered(docs)
-    return only(docs, rows, number, score_documents(texts(rows, number), tokenizer_file("piece_bpe_32k.model")))
+    judged = rows.select(F.col(number).alias("doc_id"), "text", "lang")
+    return only(docs, rows, number, score_documents(judged, tokenizer_file("piece_bpe_32k.model")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Personal data in texts: format rules, and further spans chosen by boosted trees.
 
 Rules find well-formed e-mail addresses, IP addresses, card numbers and phone numbers. Generous generators propose more
-spans, among them secrets and numbers in other formats. Boosted one-split trees score these by format and context; they
-are trained on a bounded sample of candidates, labelled by the rules and by assignments to names such as `token`. The
-threshold is the lowest that keeps the wanted precision on a held-out third. Null and empty texts hold no spans.
+spans, among them secrets and numbers in other formats. Boosted one-split trees score these by format and context. They
+are trained on a bounded sample of the candidates about which there is evidence: a rule or a name such as `token` or
+`phone` in front speaks for personal data, a failed card checksum or a name such as `order` against it. Others are left
+out of the training, not taken for harmless. The threshold is the lowest that keeps the wanted precision on a held-out
+third. Null and empty texts hold no spans.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .corpus import read_table
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "number")
 #: The last branch of the first two skips a run of characters that begins no match, so that long runs cost linear time.
 EMAIL = re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]++")
 IP = re.compile(r"([0-9]++(?:\.[0-9]+){3})|[0-9]++")
@@ -29,8 +31,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![0-9A-Za-z])\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){8,18}(?![0-9A-Za-z])")
 SECRET = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}(?![A-Za-z0-9_+/-])")
-ASSIGNED = re.compile(r"(?:token|secret|password|passwd|api_?key|access_?key)[\"']?\s*[:=]\s*[\"']?$", re.I)
-SAMPLE, TREES, PRECISION = 4000, 60, 0.98
+#: Words that say what follows: credentials, phone numbers, other personal numbers, and numbers of things.
+CREDENTIAL = r"token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key"
+TELEPHONE = r"tel|telephone|telefon|phone|mobile|call|fax"
+PERSONAL = r"ssn|social security|tax id|passport|iban|konto|account|card"
+THING = r"order|invoice|isbn|issn|version|build|sku|item|ticket|commit|sha|serial|article"
+AFTER_NAME = r"(?: number| no| nr)?\.?[\"']?\s*[:=#]?\s*[\"']?"
+ASSIGNED = re.compile(rf"(?:{CREDENTIAL})[\"']?\s*[:=]\s*[\"']?$", re.I)
+PHONE_NAME, PERSONAL_NAME, THING_NAME = (re.compile(rf"(?<![a-z])(?:{names}){AFTER_NAME}$", re.I) for names in (TELEPHONE, PERSONAL, THING))
+VALUE = re.compile(rf"(?:{CREDENTIAL})[\"']?\s*[:=]\s*[\"']?([^\s\"',;]{{6,}})", re.I)
+SAMPLE, TREES, PRECISION, CONTEXT = 4000, 60, 0.98, 32
 Span = tuple[str, int, int]
 
 
@@ -53,21 +63,37 @@ def rule_spans(text: str) -> list[Span]:
     return out
 
 
+def number_kind(part: str, before: str) -> str:
+    digits = re.sub("[^0-9]", "", part)
+    if part.startswith(("+", "(")) or PHONE_NAME.search(before):
+        return "phone"
+    return "card" if len(digits) >= 13 else "number"
+
+
 def candidates(text: str) -> list[Span]:
     """Spans that may hold personal data; they can overlap."""
-    out = [("phone" if m[0].startswith(("+", "(")) else "card", *m.span()) for m in NUMBER.finditer(text)]
-    return out + [("secret", *m.span()) for m in SECRET.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
+    out = [(number_kind(m[0], text[max(0, m.start() - CONTEXT):m.start()]), *m.span()) for m in NUMBER.finditer(text)]
+    values = {m.span(1) for m in VALUE.finditer(text)}
+    values |= {m.span() for m in SECRET.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])}
+    return out + [("secret", *span) for span in sorted(values)]
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format and context of a candidate."""
-    part, before, after = text[span[1]:span[2]], text[max(0, span[1] - 24):span[1]], text[span[2]:span[2] + 1]
+    """Format and context of a candidate; the first two say whether a name in front speaks for or against personal data."""
+    part, before, after = text[span[1]:span[2]], text[max(0, span[1] - CONTEXT):span[1]], text[span[2]:span[2] + 1]
     digits = re.sub("[^0-9]", "", part)
     counts = np.array(list(Counter(part).values())) / len(part)
-    return [len(part), len(digits), len(digits) / len(part), len(re.findall("[ ().-]", part)), part.startswith("+"),
-            float(-(counts * np.log2(counts)).sum()), luhn(digits) if digits else 0, len(set(part.lower()) - set("0123456789abcdef")),
-            bool(ASSIGNED.search(before)), before.endswith(('"', "'")), after in ('"', "'"),
-            bool(re.search("card|phone|tel|call|fax|konto|iban", before, re.I))]
+    named = any(name.search(before) for name in (ASSIGNED, PHONE_NAME, PERSONAL_NAME))
+    return [named, bool(THING_NAME.search(before)), len(part), len(digits), len(digits) / len(part), len(re.findall("[ ().-]", part)),
+            part.startswith("+"), float(-(counts * np.log2(counts)).sum()), luhn(digits) if digits else 0,
+            len(set(part.lower()) - set("0123456789abcdef")), before.endswith(('"', "'")), after in ('"', "'")]
+
+
+def evidence(span: Span, ruled: list[Span], x: list[float]) -> float | None:
+    """1 for personal data, 0 for none, None where nothing tells."""
+    if x[0] or any(a < span[2] and span[1] < b for _, a, b in ruled):
+        return 1.0
+    return 0.0 if x[1] or span[0] == "card" else None
 
 
 class BoostedTrees:
@@ -102,8 +128,18 @@ class BoostedTrees:
         return sum((np.where(x[:, f] > t, high, low) for f, t, low, high in self.trees), np.zeros(len(x)))
 
 
+def fit_trees(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
+    """Train on the candidates as found, and as they would count behind a name for and against personal data.
+
+    So the trees learn what names say about any format, also where a corpus shows names with few formats only.
+    """
+    named, thing = x.copy(), x.copy()
+    named[:, :2], thing[:, :2] = (1, 0), (0, 1)
+    return BoostedTrees(np.vstack([x, named, thing]), np.concatenate([y, np.ones(len(y)), np.zeros(len(y))]))
+
+
 def fit_candidates(docs: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
-    """Train on the `sample` candidates with the smallest hashes among those of all documents."""
+    """Train on the `sample` candidates with the smallest hashes among those of all documents that have evidence."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -113,22 +149,27 @@ def fit_candidates(docs: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
                     ruled = rule_spans(text)
                     for s in found:
                         x = features(text, s)
-                        rows.append((doc, s[1], x, float(x[8] or any(a < s[2] and s[1] < b for _, a, b in ruled))))
+                        if (y := evidence(s, ruled, x)) is not None:
+                            rows.append((doc, s[1], x, y))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "x", "y"])
 
     found = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, start long, x array<double>, y double")
     rows = found.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(sample).select("x", "y").collect()
-    x = np.array([r["x"] for r in rows], float) if rows else np.empty((0, 1))
-    return BoostedTrees(x, np.array([r["y"] for r in rows]))
+    x = np.array([r["x"] for r in rows], float) if rows else np.empty((0, 2))
+    return fit_trees(x, np.array([r["y"] for r in rows], float))
 
 
 def find_spans(text: str, model: BoostedTrees) -> tuple[list[Span], list[Span]]:
-    """The rules' spans, and all spans with those that the model adds outside of them, by kind and start."""
+    """The rules' spans, and all spans with those that the model adds outside of them, by kind and start.
+
+    Candidates with evidence against them are left alone.
+    """
     ruled = rule_spans(text)
     free = [s for s in candidates(text) if all(s[2] <= a or b <= s[1] for _, a, b in ruled)]
-    if not free:
+    described = [(s, x) for s in free if evidence(s, [], x := features(text, s)) != 0]
+    if not described:
         return ruled, ruled
-    scores = model.score(np.array([features(text, s) for s in free], float))
+    free, scores = [s for s, _ in described], model.score(np.array([x for _, x in described], float))
     added: list[Span] = []
     for k in np.argsort(-scores, kind="stable"):
         if scores[k] >= model.threshold and all(free[k][2] <= a or b <= free[k][1] for _, a, b in added):

@@ -153,6 +153,29 @@ def test_personal_data_rules():
     assert personal_data.redact("x 10.0.0.1 y", [("ip", 2, 10)]) == "x [ip] y"
 
 
+def test_personal_data_of_kinds_without_a_rule(spark):
+    # All names, numbers and credentials are made up for the test.
+    rng = random.Random(6)
+
+    def digits(n):
+        return "".join(rng.choices("0123456789", k=n))
+
+    def card(valid):
+        return next(c for c in iter(lambda: digits(16), "") if personal_data.luhn(c) == valid)
+
+    known = [f"so {t} it goes" for _ in range(120) for t in (
+        f'token = "{rng.randbytes(16).hex()}"', f"+1 (555) {digits(3)}-{digits(4)}", card(True), card(False))]
+    new = {"SSN: 123-45-6789": "123-45-6789", "password: hunter2secret9": "hunter2secret9", "Tel. 0171 2345678": "0171 2345678"}
+    harmless = ["order 123-45-6789", "ISBN 978-3-16-148410-0", "in 1999 2003 2005 2007", f"see {card(False)}", "commit " + rng.randbytes(20).hex()]
+    texts = [*known, *(f"my {t} here" for t in new), *(f"and {t} here" for t in harmless)]
+    found = rows(personal_data.redact_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, value in enumerate(new.values(), len(known)):
+        start = texts[i].index(value)
+        assert found[i].spans.split(":")[1:] == [str(start), str(start + len(value))]
+    assert not any(found[i].spans for i in range(len(known) + len(new), len(texts)))
+    assert [bool(found[i].spans) for i in range(len(known))] == [True, True, True, False] * 120
+
+
 def test_redaction_without_candidates(docs, texts):
     found = rows(personal_data.redact_documents(docs))
     assert {i: r.redacted for i, r in found.items()} == {i: t or "" for i, t in texts.items()}

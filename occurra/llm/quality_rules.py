@@ -34,6 +34,7 @@ CACHED_WORDS = 300_000
 COLUMNS = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "chars_per_token double, byte_share double, token_entropy double, base_failed boolean, kept boolean")
 GROUP = ["language", "octave"]
+SHARES = 256
 
 
 @lru_cache(maxsize=1)
@@ -130,7 +131,10 @@ def score_documents(docs: DataFrame, path: str, bands: dict[str, tuple] = BANDS)
     measured = stored(measure_documents(docs, path, bands), "fertility")
     usual = (F.col("token_entropy") >= F.col("least_entropy")) & (F.col("chars_per_token") >= F.col("least_chars"))
     columns = [c.split()[0] for c in COLUMNS.split(", ")]
-    return measured.join(usual_fertility(measured), GROUP, "left") \
+    # Most documents may be of one group, so each group's band is repeated for a number of shares of its documents.
+    bands_by_share = usual_fertility(measured).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    shared = measured.withColumn("share", F.pmod(F.xxhash64("doc_id", "n_words", "token_entropy"), F.lit(SHARES)).cast("int"))
+    return shared.join(bands_by_share, [*GROUP, "share"], "left") \
         .withColumn("kept", F.col("kept") & F.coalesce(usual, F.lit(False))).select(*columns)
 
 

@@ -22,22 +22,27 @@ def encode_pieces(bpe: WordAutomaton, pieces: Iterable[str]) -> dict[str, list[i
     """Vocabulary ids of each distinct symbol string."""
     out: dict[str, list[int]] = {}
     last: list[int] = []
-    before = ""
+    opened = [""]
+    before, endings, clean = "", bpe.endings, bpe.clean
     for piece in sorted(set(pieces)):
         shared = 0
         for a, b in zip(before, piece):
             if a != b:
                 break
             shared += 1
-        del last[shared:]
-        for end in range(shared + 1, len(piece) + 1):
-            for start in range(max(0, end - bpe.longest), end):
-                token = bpe.token.get(piece[start:end])
-                if token is not None and (not start or bpe.fits(last[start - 1], token)):
+        del last[shared:], opened[shared + 1:]
+        grows = opened[-1]
+        for end in range(shared, len(piece)):
+            read = grows + piece[end]
+            grows, tokens = endings.get(read) or bpe.ending(read)
+            for token, length in tokens:
+                start = end - length
+                if start < 0 or clean.get(pair := (last[start], token)) or pair not in clean and bpe.fits(*pair):
                     last.append(token)
                     break
             else:
-                raise ValueError(f"no token ends at {piece[:end]!r}")
+                raise ValueError(f"no token ends at {piece[:end + 1]!r}")
+            opened.append(grows)
         ids, end = [], len(piece)
         while end:
             ids.append(bpe.ids[last[end - 1]])
@@ -47,17 +52,26 @@ def encode_pieces(bpe: WordAutomaton, pieces: Iterable[str]) -> dict[str, list[i
     return out
 
 
+def encode_words(bpe: WordAutomaton, words: list[str]) -> Iterator[list[int]]:
+    """Vocabulary ids of each word."""
+    cut = bpe.pieces(words)
+    known = encode_pieces(bpe, (p for parts in cut for p in parts if isinstance(p, str)))
+    for parts in cut:
+        if len(parts) == 1 and isinstance(parts[0], str):
+            yield known[parts[0]]
+        else:
+            yield [i for p in parts for i in (known[p] if isinstance(p, str) else [p])]
+
+
 @lru_cache(maxsize=1)
 def word_encodings(path: str) -> WordCache:
-    """Per word the number of tokens, and their ids and strings after a space each; kept between tasks of a worker."""
+    """Per word its ids and their strings, with a space before each; kept between tasks of a worker."""
     bpe = automaton(path)
+    number, shown = {i: f" {i}" for i in bpe.shown}, {i: f" {s}" for i, s in bpe.shown.items()}
 
-    def make(words: list[str]) -> Iterator[tuple[int, str, str]]:
-        cut = bpe.pieces(words)
-        known = encode_pieces(bpe, (p for parts in cut for p in parts if isinstance(p, str)))
-        for parts in cut:
-            ids = [i for p in parts for i in (known[p] if isinstance(p, str) else [p])]
-            yield len(ids), "".join(f" {i}" for i in ids), "".join(" " + bpe.shown[i] for i in ids)
+    def make(words: list[str]) -> Iterator[tuple[str, str]]:
+        for ids in encode_words(bpe, words):
+            yield "".join(map(number.__getitem__, ids)), "".join(map(shown.__getitem__, ids))
 
     return WordCache(make)
 
@@ -70,8 +84,8 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             rows = []
             for parts in encoder.of(batch["text"].fillna("").tolist()):
-                n, ids, tokens = zip(*parts) if parts else ((), (), ())
-                rows.append((sum(n), *(hashlib.sha256("".join(x)[1:].encode()).hexdigest() for x in (ids, tokens))))
+                ids, tokens = map("".join, zip(*parts)) if parts else ("", "")
+                rows.append((ids.count(" "), *(hashlib.sha256(x[1:].encode()).hexdigest() for x in (ids, tokens))))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out

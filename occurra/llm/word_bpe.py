@@ -18,6 +18,8 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 END = 0x1000
+#: So many pairs of tokens are remembered.
+MOST_PAIRS = 2_000_000
 NOT_SPACE_TO_PYTHON_ONLY = re.compile("[\x1c-\x1f]")
 WORD = re.compile(r"[^\s]+|[\x1c-\x1f]+")
 SPACES = re.compile("[^\t-\r\x20\x85\xa0  -     　]+")
@@ -28,27 +30,54 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def plain_pieces(spec: dict) -> re.Pattern | None:
+    """The pieces of a lower-case word of printable ASCII, if the vocabulary cuts words by one pattern and changes only case and spaces.
+
+    Normal form and byte symbols leave such characters as they are.
+    """
+    changes = (spec["normalizer"] or {}).get("normalizers", [])
+    cuts = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [c["type"] for c in changes] != ["NFC", "Replace", "Lowercase"] or changes[1]["pattern"] != {"Regex": r"\s+"}:
+        return None
+    if [c["type"] for c in cuts] != ["Split", "ByteLevel"] or cuts[1]["add_prefix_space"] or cuts[1].get("use_regex", True):
+        return None
+    pattern = cuts[0]["pattern"].get("Regex", "").replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")
+    return re.compile(pattern) if pattern and "\\p" not in pattern and (cuts[0]["behavior"], cuts[0]["invert"]) == ("Removed", True) else None
+
+
 def split_words(text: str) -> list[str]:
     """Words between Unicode white space, which leaves out the separators U+001C to U+001F that str.split() adds."""
     return SPACES.findall(text) if NOT_SPACE_TO_PYTHON_ONLY.search(text) else text.split()
 
 
 class WordCache:
-    """What `make` returns for words, kept for later texts until `most` words are known."""
+    """What `make` returns for words, kept for later texts until `most` words are known.
+
+    New words are made for a group of texts at once. A group ends when its texts have `together` characters.
+    """
 
-    def __init__(self, make: Callable[[list[str]], Iterable], most: int = 300_000):
-        self.make, self.most, self.known = make, most, {}
+    def __init__(self, make: Callable[[list[str]], Iterable], most: int = 800_000, together: int = 1 << 20):
+        self.make, self.most, self.together, self.known = make, most, together, {}
 
     def of(self, texts: Iterable[str]) -> Iterator[list]:
         """For each text, what was made of its words, in order."""
+        group, size = [], 0
         for text in texts:
-            words = split_words(text)
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) > self.most:
-                    self.known.clear()
-                    new = list(set(words))
-                self.known.update(zip(new, self.make(new)))
+            group.append(split_words(text))
+            size += len(text)
+            if size >= self.together:
+                yield from self._made(group)
+                group, size = [], 0
+        yield from self._made(group)
+
+    def _made(self, group: list[list[str]]) -> Iterator[list]:
+        words = set().union(*group)
+        new = list(words.difference(self.known))
+        if new and len(self.known) > self.most:
+            self.known.clear()
+            new = list(words)
+        self.known.update(zip(new, self.make(new)))
+        for words in group:
             yield list(map(self.known.__getitem__, words))
 
 
@@ -91,6 +120,8 @@ class WordAutomaton:
                 self.opens.update(own[:k] for k in range(1, len(own)))
         self.longest = max(map(len, self.token))
         self.clean: dict[tuple[int, int], bool] = {}
+        self.endings: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+        self.plain_piece = plain_pieces(spec)
         self.states: list[tuple] = [("", (), -1)]
         self.known = {self.states[0]: 0}
         self.moves: list[dict[str, tuple[int, int]]] = [{}]
@@ -121,9 +152,23 @@ class WordAutomaton:
         """Whether two tokens can stand side by side in an encoding."""
         ok = self.clean.get((left, right))
         if ok is None:
+            if len(self.clean) >= MOST_PAIRS:
+                self.clean.clear()
             ok = self.clean[left, right] = self._stays(left, right)
         return ok
 
+    def ending(self, read: str) -> tuple[str, list[tuple[int, int]]]:
+        """The longest end of `read` that may grow into a token, and the tokens that `read` ends with and their lengths, longest first.
+
+        What was open before a symbol, with the symbol, is all that needs to be read: a token's beginnings are open.
+        """
+        found = self.endings.get(read)
+        if found is None:
+            ends = [read[k:] for k in range(len(read))]
+            tokens = [(self.token[s], len(s)) for s in ends if s in self.token]
+            found = self.endings[read] = next((s for s in ends if s in self.opens), ""), tokens
+        return found
+
     def forget_states(self) -> None:
         """Start over with the start state alone, so that the compiled part stays bounded."""
         self.clean.clear()
@@ -168,6 +213,8 @@ class WordAutomaton:
                         out[k].append(self.special[part])
                     elif part:
                         out[k] += self.pieces([part])[0]
+            elif self.plain_piece and w.isascii() and w.isprintable():
+                out[k] += map(self.symbols, self.plain_piece.findall(w.lower()))
             else:
                 plain.append(w)
                 owner.append(k)

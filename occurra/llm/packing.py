@@ -7,7 +7,6 @@ often as the counts allow. Spark numbers the pieces of each length and looks up
 
 from __future__ import annotations
 
-import os
 import zlib
 from array import array
 from bisect import bisect_left, bisect_right
@@ -20,10 +19,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from .corpus import read_table, stored
-from .word_bpe import WordCache, tokenizer_file
+from .trie_encoding import encode_words
+from .word_bpe import WordCache, automaton, tokenizer_file
 
 PIECE_TYPE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANK_BUCKETS = 512
@@ -33,10 +32,8 @@ SEPARATOR = array("I", [0])
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> WordCache:
     """Per word its ids as unsigned 32-bit numbers, kept between the tasks of a worker."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    library = Tokenizer.from_file(path)
-    return WordCache(lambda words: (
-        array("I", e.ids).tobytes() for e in library.encode_batch_fast(words, add_special_tokens=False)))
+    bpe = automaton(path)
+    return WordCache(lambda words: (array("I", ids).tobytes() for ids in encode_words(bpe, words)))
 
 
 def cut_documents(docs: DataFrame, path: str, capacity: int) -> DataFrame:

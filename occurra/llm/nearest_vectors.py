@@ -2,8 +2,9 @@
 
 Vectors are scaled to unit length and turned by pseudo-random rotations, which are sign flips and fast Hadamard
 transforms. The largest coordinate and its sign name a vector's bucket. Each query probes the buckets of its largest signed
-coordinates, and inner products on the original vectors rank what it finds. A query that finds too few vectors there visits
-all other buckets too. Buckets are cut into blocks of bounded size.
+coordinates, and inner products on the original vectors rank what it finds. Its first buckets set the score that a vector in
+a later one must reach, so that few vectors leave those. A query that finds too few vectors visits all other buckets too.
+Large buckets are cut into blocks of bounded size.
 Null and zero vectors, those with null or non-finite components and those of another length than most take no part.
 """
 
@@ -15,10 +16,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .corpus import read_table, stored
 
 BLOCK_ROWS = 20_000
+#: So many buckets set a query's least score.
+FIRST_PROBES = 8
 
 
 def rotate(x: np.ndarray, seed: int = 7) -> np.ndarray:
@@ -37,7 +41,7 @@ def rotate(x: np.ndarray, seed: int = 7) -> np.ndarray:
 
 
 def bucketed(vectors: DataFrame, probes: int) -> DataFrame:
-    """(id, v, buckets): the `probes` signed axes nearest to each vector."""
+    """Rows with `buckets`: the `probes` signed axes nearest to each vector."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -47,21 +51,37 @@ def bucketed(vectors: DataFrame, probes: int) -> DataFrame:
                 order = np.argsort(-np.concatenate((turned, -turned), axis=1), axis=1, kind="stable")[:, :probes]
                 yield batch.assign(buckets=list(order.astype(np.int32)))
 
-    return vectors.mapInPandas(run, "id long, v array<double>, buckets array<int>")
+    return vectors.mapInPandas(run, T.StructType([*vectors.schema, T.StructField("buckets", T.ArrayType(T.IntegerType()))]))
+
+
+def best_of(scores: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the k largest finite scores of each row that reach its least one; of equals, the first columns."""
+    if scores.shape[1] > k:
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+    row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[kept], column[kept]
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int, probes: int, skip: int = 0) -> DataFrame:
-    """(query_id, vec_id, score): the k best of each visited block of each query's nearest buckets but the first `skip`."""
-    counts = vectors.agg(F.count("*")).first()[0], queries.agg(F.count("*")).first()[0]
-    blocks, parts = (1 + n // BLOCK_ROWS for n in counts)
-    base = bucketed(vectors, 1).select(
-        F.col("buckets")[0].alias("bucket"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "v",
+    """(query_id, vec_id, score): the k best of each visited block of each query's nearest buckets but the first `skip`.
+
+    Queries are (id, v, least); what scores below `least` is left out, unless that is null.
+    """
+    parts = 1 + queries.count() // BLOCK_ROWS
+    own = bucketed(vectors, 1).select(F.col("buckets")[0].alias("bucket"), "id", "v")
+    # There are two buckets for each dimension.
+    blocks = F.broadcast(own.groupBy("bucket").agg((1 + F.floor(F.count("*") / BLOCK_ROWS)).alias("blocks")))
+    base = own.join(blocks, "bucket").select(
+        "bucket", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), "id", "v",
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     asked = bucketed(queries, probes).select(
         F.explode(F.slice("buckets", skip + 1, probes)).alias("bucket"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
-        "id", "v").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+        "id", "v", "least").join(blocks, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
 
-    def rank(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+    def rank(wanted: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(found) and len(wanted):
             found = found.sort_values("id")
@@ -71,15 +91,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, probes: int, skip: in
                 own = part["id"].to_numpy()
                 scores = np.stack(part["v"].to_list()) @ x.T
                 scores[own[:, None] == ids[None, :]] = -np.inf
-                top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                out.append(pd.DataFrame({"query_id": np.repeat(own, top.shape[1]), "vec_id": ids[top].ravel(),
-                                         "score": np.take_along_axis(scores, top, 1).ravel()}))
-        out = pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return out[out["score"] > -np.inf]
+                row, column = best_of(scores, part["least"].fillna(-np.inf).to_numpy(float), k)
+                out.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[column], "score": scores[row, column]}))
+        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys = ["bucket", "block", "part"]
-    return asked.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInPandas(
-        lambda q, b: rank(b, q), "query_id long, vec_id long, score double")
+    return asked.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInPandas(rank, "query_id long, vec_id long, score double")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 88) -> DataFrame:
@@ -92,9 +109,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = 8
     def best(found: DataFrame) -> DataFrame:
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
-    found = stored(best(search(vectors, queries, k, probes)), "neighbours")
-    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
-    short = stored(queries.join(full, "id", "left_anti"), "queries")
+    def with_least(found: DataFrame) -> DataFrame:
+        # Sums of equal products may differ in their last digits.
+        least = F.col("score") - F.abs("score") * 1e-12
+        return queries.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), least.alias("least")), "id", "left")
+
+    first = min(FIRST_PROBES, probes)
+    found = stored(best(search(vectors, queries.withColumn("least", F.lit(None).cast("double")), k, first)), "neighbours")
+    if first < probes:
+        found = stored(best(found.drop("rank").union(search(vectors, with_least(found), k, probes, first))), "neighbours")
+    short = stored(with_least(found).where("least is null"), "queries")
     if short.isEmpty():
         return found
     return best(found.drop("rank").union(search(vectors, short, k, 1 << 30, probes)))

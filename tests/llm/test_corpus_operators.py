@@ -260,3 +260,28 @@ def test_empty_tables(spark, docs):
         assert result.count() == 0
     vectors = nearest_vectors.usable(spark.createDataFrame([], "vec_id long, e array<double>"), "vec_id", "e")
     assert nearest_vectors.nearest(vectors, vectors).count() == 0
+
+
+def test_known_labels_anchor_the_labellers():
+    # The third labeller fires on good texts only, which votes alone can't tell; one that fires on bad texts stays telling.
+    votes = {(0, None): 900, (4, None): 60, (32, None): 40}
+    alone, anchored = (weak_labels.fit_labellers(votes | known) for known in ({}, {(0, 0.0): 90, (4, 0.0): 30, (32, 1.0): 10}))
+    assert alone[4] > 0 and alone[32] > 0
+    assert anchored[4] < 0 < anchored[32]
+
+
+def test_estimated_labels_train_the_classifier(spark):
+    # Made-up texts: known labels tell only of capitals, and words of a kind of their own stand beside insults in other texts.
+    plain = [(i, " ".join(f"w{'abcdefghij'[(i * k) % 10] * 3}" for k in range(1, 40))) for i in range(200)]
+    loud = [(i, "NOTHING BUT CAPITALS HERE " + "QRS " * (i % 3)) for i in range(200, 220)]
+    insults = [(i, " ".join(f"w{'abcdefghij'[(i * k) % 10] * 3}" for k in range(1, 40)) + " idiot") for i in range(220, 260)]
+    docs = spark.createDataFrame(plain + loud + insults, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 200), 0) for i in [*range(0, 100), *range(200, 220)]], "doc_id long, quality int, toxic int")
+    fitted = []
+    fit = weak_labels.fit_scorer
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(weak_labels, "fit_scorer", lambda estimated, known: fitted.append((estimated, known)) or fit(estimated, known))
+        weak_labels.classify(docs, labels).count()
+    (estimated, known), = fitted
+    assert (len(estimated), sum(label > 0.5 for _, label in estimated)) == (140, 40)
+    assert (len(known), sum(label for _, label in known)) == (120, 20)

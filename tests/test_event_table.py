@@ -1,5 +1,6 @@
-"""The event table is made in even parts, however many deliveries there are."""
+"""The event table is dealt evenly: by the number of deliveries while it is made, and by bucket where it is stored."""
 
+import pathlib
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -21,3 +22,19 @@ def test_no_task_sorts_a_large_share_of_the_feed(spark, monkeypatch):
     events = observations.clean_events(_made_up(spark, 2000))
     sizes = [r[0] for r in events.groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert sum(sizes) == 2000 and max(sizes) < 300
+
+
+def test_merged_buckets_hold_one_file_each_and_the_latest_values(spark, tmp_path):
+    table, merging = str(tmp_path / "events"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        observations.ingest(_made_up(spark, 2000), table, str(tmp_path / "quarantine"))
+        folders = [len(list(folder.glob("*.parquet"))) for folder in pathlib.Path(table).glob("event_bucket=*")]
+        assert len(folders) == observations.N_EVENT_BUCKETS and set(folders) == {1}
+        observations.merge_batch(spark, table, _made_up(spark, 2100, corrected=50))
+    finally:
+        spark.conf.set(merging, before)
+    stored = observations.read_clean(spark, table)
+    assert stored.count() == 2100 and stored.where("numeric_value = -1").count() == 50
+    assert {r[0] for r in stored.select("medical_record_number").distinct().collect()} == {str(i) for i in range(7)}

@@ -41,7 +41,8 @@ def refresh_features(spark: SparkSession, occurrences: DataFrame, clean_path: st
     rows = feat.occurring_features(occ, events, windows).withColumn("patient_bucket", patient_bucket())
     # A row without a patient stands in every bucket, so that a bucket left without features is replaced as well.
     marks = spark.createDataFrame([(b,) for b in buckets], "patient_bucket int")
-    rows = rows.unionByName(marks, allowMissingColumns=True)
+    # Dealt by bucket, so that a task writes a few files and not one for every bucket.
+    rows = rows.unionByName(marks, allowMissingColumns=True).hint("rebalance", "patient_bucket")
     staging = work_path(spark, "feature-staging")
     rows.write.mode("overwrite").partitionBy("patient_bucket").parquet(staging)
     staged = spark.read.schema(FEATURE_TABLE).parquet(staging)

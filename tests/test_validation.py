@@ -110,3 +110,11 @@ def test_shapley_values_of_a_linear_model(matrix):
     for r in found:
         own = dict(zip(names, x[r.medical_record_number]))
         assert r.weight == pytest.approx(weights[r.feature] * (own[r.feature] - mean[r.feature]), abs=1e-6)
+
+
+def test_rebalanced_rows_are_in_few_partitions(matrix):
+    encoded = inputs.encode(matrix)
+    resampled = validation.Resampled({}, 0)
+    rows, n, rate = resampled.of(encoded.side(0, False), 0, "random_under", [0, 1])
+    assert rows.count() == n and rate == .5 and rows.rdd.getNumPartitions() == 1
+    resampled.release()

@@ -24,6 +24,16 @@ def test_no_task_sorts_a_large_share_of_the_feed(spark, monkeypatch):
     assert sum(sizes) == 2000 and max(sizes) < 300
 
 
+def test_only_events_without_a_code_keep_their_description_for_features(spark):
+    """Made-up deliveries, some of them alike but for their description."""
+    day = datetime(2024, 1, 1)
+    rows = [(i, "1", 1000, "LabValue", "LAB", "x" if i % 2 else None, text, 1.0, day) for i in range(20) for text in ("made up", "made up too")]
+    raw = spark.createDataFrame(rows, SCHEMAS["observations"])
+    whole, short = (observations.clean_events(raw, described) for described in (True, False))
+    assert {(r.code, r.description) for r in short.collect()} == {("x", None), (None, "made up too")}
+    assert sorted(whole.drop("description").collect(), key=str) == sorted(short.drop("description").collect(), key=str)
+
+
 def test_merged_buckets_hold_one_file_each_and_the_latest_values(spark, tmp_path):
     table, merging = str(tmp_path / "events"), "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(merging)
